@@ -17,7 +17,7 @@ from vorpark.functions.scoring import BASKETBALL_SCORE_TERMS, value_over, weight
 from vorpark.operators import history as hist_ops
 from vorpark.operators import matching, ranking, valuation
 from vorpark.plans import ingest
-from vorpark.session import read_table, resolve_as_of
+from vorpark.session import materialize, read_table, resolve_as_of
 from vorpark.sources import feeds
 
 FLAG_COLS = tuple(f"pos_{p}" for p in POSITION_LISTS)
@@ -90,6 +90,16 @@ def players_from_pages(feed_pages: DataFrame, run_date=None, up_to=None) -> Data
     return build_players(ingest.basketball_projections(rows), ingest.season_stats(rows))
 
 
+def players_once(feed_pages: DataFrame, up_to=None) -> DataFrame:
+    """Players of every date (up to a day), computed once and written to the checkpoint folder.
+
+    The page parser is opaque to the optimizer, so a plan that reads the
+    players twice (one date and the history) would parse twice; reading
+    a written copy parses once.
+    """
+    return materialize(players_from_pages(feed_pages, up_to=up_to))
+
+
 def build_benchmarks(players: DataFrame) -> DataFrame:
     """Replacement score of each pool per run date: ``run_date, pos, proj_benchmark_pts``."""
     pooled = ranking.explode_pools(players, POOL_FLAGS, always=ALL_POOL, pool_col="pos")
@@ -181,14 +191,13 @@ def basketball_history(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 def basketball_valuations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     fp = _pages(spark, tables_dir)
     d = resolve_as_of(fp, as_of)
-    players = players_from_pages(fp, run_date=d)
-    hist = history_rows(players_from_pages(fp, up_to=d))
-    return build_valuations(players, build_benchmarks(players), hist, d)
+    every = players_once(fp, up_to=d)
+    players = every.where(F.col("run_date") == F.lit(d))
+    return build_valuations(players, build_benchmarks(players), history_rows(every), d)
 
 
 def basketball_valuations_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fp = _pages(spark, tables_dir)
-    players = players_from_pages(fp)
+    players = players_once(_pages(spark, tables_dir))
     return build_valuations_by_date(players, build_benchmarks(players), history_rows(players))
 
 

@@ -22,8 +22,14 @@ from vorpark.sources import feeds
 POSITIONS = tuple(p.upper() for p in FOOTBALL_POSITIONS)
 FLEX_POOL = "FLEX"
 FLEX_POSITIONS = ("RB", "WR", "TE")
-POOL_FLAGS = {**{p: F.col("pos") == p for p in POSITIONS},
-              FLEX_POOL: F.col("pos").isin(*FLEX_POSITIONS)}
+
+
+def pool_flags() -> dict[str, F.Column]:
+    """Pool membership: a position pool holds its position, FLEX holds RB, WR and TE."""
+    return {**{p: F.col("pos") == p for p in POSITIONS},
+            FLEX_POOL: F.col("pos").isin(*FLEX_POSITIONS)}
+
+
 # Replacement place of each pool under each scoring.
 PPR_PLACES = {"QB": 11, "RB": 21, "WR": 21, "TE": 11, "FLEX": 51}
 HALF_PPR_PLACES = {"QB": 13, "RB": 25, "WR": 13, "TE": 13, "FLEX": 41}
@@ -81,7 +87,7 @@ def players_from_feed(ranking_feed: DataFrame, run_date=None, up_to=None) -> Dat
 
 def build_benchmarks(players: DataFrame) -> DataFrame:
     """``run_date, pos, ppr_benchmark_ros, half_ppr_benchmark_ros`` for pools reaching both places."""
-    pooled = ranking.explode_pools(players, POOL_FLAGS, pool_col="pool")
+    pooled = ranking.explode_pools(players, pool_flags(), pool_col="pool")
     ppr = ranking.replacement_levels(pooled, ["run_date"], "pool", "ppr_projs_ros", PPR_PLACES,
                                      out_col="ppr_benchmark_ros")
     half = ranking.replacement_levels(pooled, ["run_date"], "pool", "half_ppr_projs_ros",
@@ -220,7 +226,7 @@ def replacement_rank_sweep(spark: SparkSession, tables_dir: str, as_of=None) ->
     rf = _feed(spark, tables_dir)
     d = resolve_as_of(rf, as_of)
     players = players_from_feed(rf, run_date=d)
-    pooled = ranking.explode_pools(players, POOL_FLAGS, pool_col="pool")
+    pooled = ranking.explode_pools(players, pool_flags(), pool_col="pool")
     long = pooled.select(
         "pool",
         F.explode(F.array(*[

@@ -10,7 +10,7 @@ from vorpark.operators import checks
 from vorpark.plans import basketball as bb
 from vorpark.plans import football as fb
 from vorpark.plans import ingest
-from vorpark.session import new_run_dir, read_table, resolve_as_of
+from vorpark.session import materialize, new_run_dir, read_table, resolve_as_of
 from vorpark.sources import feeds, lake, staging
 
 
@@ -143,18 +143,20 @@ def model_frames(spark: SparkSession, tables_dir: str, d_bb, d_fb) -> dict[str,
     rf = read_table(spark, tables_dir, "ranking_feed")
     out: dict[str, DataFrame] = {}
     if d_bb is not None:
-        players = bb.players_from_pages(fp, run_date=d_bb)
+        every = bb.players_once(fp, up_to=d_bb)
+        players = every.where(F.col("run_date") == F.lit(d_bb))
         bench = bb.build_benchmarks(players)
-        hist = bb.history_rows(bb.players_from_pages(fp, up_to=d_bb))
+        hist = bb.history_rows(every)
         out.update({
             "basketball_players": players, "basketball_benchmarks": bench,
             "basketball_history": hist,
             "basketball_valuations": bb.build_valuations(players, bench, hist, d_bb),
         })
     if d_fb is not None:
-        players = fb.players_from_feed(rf, run_date=d_fb)
+        every = materialize(fb.players_from_feed(rf, up_to=d_fb))
+        players = every.where(F.col("run_date") == F.lit(d_fb))
         bench = fb.build_benchmarks(players)
-        hist = fb.history_rows(fb.players_from_feed(rf, up_to=d_fb))
+        hist = fb.history_rows(every)
         out.update({
             "football_players": players, "football_benchmarks": bench,
             "football_history": hist,
