@@ -47,3 +47,20 @@ def value_over_replacement(customers: DataFrame) -> DataFrame:
 
 def customer_value_over_replacement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_over_replacement(read_table(spark, tables_dir, "customer"))
+
+
+# Reference SQL (DuckDB) for the same result over the customer table.
+CUSTOMER_VALUE_OVER_REPLACEMENT_SQL = f"""
+WITH pooled AS (
+  SELECT c_mktsegment AS pool, c_acctbal FROM customer WHERE c_mktsegment IS NOT NULL
+  UNION ALL
+  SELECT '__flex__' AS pool, c_acctbal FROM customer
+  WHERE c_mktsegment IN ({", ".join(f"'{s}'" for s in FLEX_SEGMENTS)})),
+ranked AS (
+  SELECT pool, v, dense_rank() OVER (PARTITION BY pool ORDER BY v DESC NULLS FIRST) AS place
+  FROM (SELECT DISTINCT pool, c_acctbal AS v FROM pooled)),
+seg AS (SELECT pool, v FROM ranked WHERE pool <> '__flex__' AND place = {SEGMENT_PLACE}),
+flex AS (SELECT v FROM ranked WHERE pool = '__flex__' AND place = {FLEX_PLACE})
+SELECT c.c_custkey, c.c_mktsegment, c.c_acctbal, s.v AS pos_benchmark, f.v AS flex_benchmark,
+  c.c_acctbal - s.v AS value_over_pos, c.c_acctbal - f.v AS value_over_flex
+FROM customer c JOIN flex f ON TRUE LEFT JOIN seg s ON s.pool = c.c_mktsegment"""

@@ -235,3 +235,134 @@ def replacement_rank_sweep(spark: SparkSession, tables_dir: str, as_of=None) ->
     ).select("pool", "mv.metric", "mv.value")
     swept = ranking.place_sweep(long, ["pool", "metric"], "value", SWEEP_PLACES)
     return swept.select("pool", "metric", F.col("n").cast("int"), "benchmark")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same models written as plain SQL over the input tables, used to test the
+# jobs above. ``D`` is the latest run date of the rankings feed.
+
+_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_RANK_AVE = (
+    f"CASE WHEN regexp_matches(regexp_replace(rank_ave, '^\\s+|\\s+$', '', 'g'), '{_NUMBER_RE}') "
+    "THEN CAST(regexp_replace(rank_ave, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
+)
+_PLAYERS_CTE = f"""
+d AS (SELECT max(run_date) AS d FROM ranking_feed),
+cur AS (
+  SELECT endpoint, run_date, max(fetched_at) AS fetched_at FROM ranking_feed
+  WHERE endpoint IN ('qb', 'rb', 'wr', 'te') GROUP BY endpoint, run_date),
+players_all AS (
+  SELECT DISTINCT r.run_date, player_id, player_name, player_team_id AS team,
+    player_position_id AS pos, player_bye_week, player_owned_avg, player_owned_espn,
+    player_owned_yahoo, coalesce(player_ecr_delta, 0.0) AS player_ecr_delta, rank_ecr,
+    rank_min, rank_max, {_RANK_AVE} AS rank_ave, rank_std, pos_rank,
+    ppr_projs AS ppr_projs_ros, half_ppr_projs AS half_ppr_projs_ros
+  FROM ranking_feed r JOIN cur USING (endpoint, run_date, fetched_at)
+  WHERE player_owned_avg > 5),
+players AS (SELECT * FROM players_all WHERE run_date = (SELECT d FROM d)),
+hist AS (SELECT * EXCLUDE (run_date), run_date AS projection_date FROM players_all
+         WHERE run_date <= (SELECT d FROM d))"""
+
+_PLAYER_LIST = ", ".join(PLAYER_COLUMNS)
+
+
+def _places_case(places: dict[str, int]) -> str:
+    return "CASE pool " + " ".join(f"WHEN '{p}' THEN {n}" for p, n in places.items()) + " END"
+
+
+def _bench_cte(source: str, group: str) -> str:
+    """Benchmarks of ``source`` players per ``group`` (a column list, possibly empty)."""
+    g = f"{group}, " if group else ""
+    part = f"PARTITION BY {group}, pool" if group else "PARTITION BY pool"
+    return f"""
+pooled AS (
+  SELECT {g}pos AS pool, ppr_projs_ros, half_ppr_projs_ros FROM {source}
+  WHERE pos IN ('QB', 'RB', 'WR', 'TE')
+  UNION ALL
+  SELECT {g}'FLEX' AS pool, ppr_projs_ros, half_ppr_projs_ros FROM {source}
+  WHERE pos IN ('RB', 'WR', 'TE')),
+ppr AS (
+  SELECT {g}pool, v, dense_rank() OVER ({part} ORDER BY v DESC NULLS FIRST) AS place
+  FROM (SELECT DISTINCT {g}pool, ppr_projs_ros AS v FROM pooled)),
+half AS (
+  SELECT {g}pool, v, dense_rank() OVER ({part} ORDER BY v DESC NULLS FIRST) AS place
+  FROM (SELECT DISTINCT {g}pool, half_ppr_projs_ros AS v FROM pooled)),
+bench AS (
+  SELECT {g}p.pool AS pos, p.v AS ppr_benchmark_ros, h.v AS half_ppr_benchmark_ros
+  FROM (SELECT * FROM ppr WHERE place = {_places_case(PPR_PLACES)}) p
+  JOIN (SELECT * FROM half WHERE place = {_places_case(HALF_PPR_PLACES)}) h
+  USING ({g}pool))"""
+
+
+def _deltas_sql(hist: str) -> str:
+    """Guarded deltas per player_id over ``hist`` dated up to D."""
+    dates = {0: "(SELECT d FROM d)", **{k: f"((SELECT d FROM d) - {k})" for k in DELTA_LAGS}}
+    aggs = ["count(*) AS n"]
+    for i, dd in dates.items():
+        aggs.append(f"count(*) FILTER (WHERE projection_date = {dd}) AS n{i}")
+        for m, col in METRICS.items():
+            aggs.append(f"sum({col}) FILTER (WHERE projection_date = {dd}) AS {m}{i}")
+
+    def s(m, i):
+        return f"(CASE WHEN n = n{i} AND {m}{i} IS NULL THEN NULL ELSE coalesce({m}{i}, 0.0) END)"
+
+    outs = []
+    for m in METRICS:
+        for k in DELTA_LAGS:
+            guard = f"EXISTS (SELECT 1 FROM {hist} WHERE projection_date = {dates[k]})"
+            outs.append(f"CASE WHEN {guard} THEN {s(m, 0)} - {s(m, k)} ELSE 0.0 END "
+                        f"AS {DELTA_NAMES[(METRICS[m], k)]}")
+    return (f"SELECT player_id, {', '.join(outs)} FROM (SELECT player_id, {', '.join(aggs)} "
+            f"FROM {hist} GROUP BY player_id)")
+
+
+_VALUATIONS_BODY = f"""
+SELECT p.player_id, p.player_name, p.team, p.pos, p.ppr_projs_ros,
+  p.ppr_projs_ros - b.ppr_benchmark_ros AS ppr_vor,
+  p.ppr_projs_ros - f.ppr_benchmark_ros AS ppr_voflex,
+  p.half_ppr_projs_ros,
+  p.half_ppr_projs_ros - b.half_ppr_benchmark_ros AS half_ppr_vor,
+  p.half_ppr_projs_ros - f.half_ppr_benchmark_ros AS half_ppr_voflex,
+  p.player_owned_avg, p.pos_rank, p.player_ecr_delta, p.rank_ecr, p.rank_min, p.rank_max,
+  p.rank_ave, p.rank_std, {", ".join("dl." + c for c in VALUATION_COLUMNS[-8:])}
+FROM players p
+JOIN (SELECT * FROM bench WHERE pos = 'FLEX') f ON TRUE
+LEFT JOIN (SELECT * FROM bench WHERE pos IN ('QB', 'RB', 'WR', 'TE')) b ON b.pos = p.pos
+LEFT JOIN deltas dl ON dl.player_id = p.player_id"""
+
+FOOTBALL_PLAYERS_SQL = f"WITH {_PLAYERS_CTE}\nSELECT {_PLAYER_LIST} FROM players"
+FOOTBALL_HISTORY_SQL = f"WITH {_PLAYERS_CTE}\nSELECT {_PLAYER_LIST}, projection_date FROM hist"
+FOOTBALL_BENCHMARKS_SQL = (
+    f"WITH {_PLAYERS_CTE},{_bench_cte('players', '')}\n"
+    "SELECT pos, ppr_benchmark_ros, half_ppr_benchmark_ros FROM bench")
+REPLACEMENT_LEVEL_SQL = (
+    f"WITH {_PLAYERS_CTE},{_bench_cte('players_all', 'run_date')}\n"
+    "SELECT run_date, pos, ppr_benchmark_ros, half_ppr_benchmark_ros FROM bench")
+PROJECTION_DELTAS_SQL = f"WITH {_PLAYERS_CTE}\n{_deltas_sql('hist')}"
+FOOTBALL_VALUATIONS_SQL = (
+    f"WITH {_PLAYERS_CTE},{_bench_cte('players', '')},\ndeltas AS ({_deltas_sql('hist')})"
+    f"{_VALUATIONS_BODY}")
+FILTER_THRESHOLD_SQL = f"""WITH {_PLAYERS_CTE}
+SELECT r.endpoint, r.player_id, r.player_owned_avg
+FROM ranking_feed r JOIN cur USING (endpoint, run_date, fetched_at)
+WHERE r.run_date = (SELECT d FROM d) AND r.player_owned_avg > 5"""
+DENSE_RANK_PARTITIONED_SQL = f"""WITH {_PLAYERS_CTE}
+SELECT player_id, pos, ppr_projs_ros, half_ppr_projs_ros,
+  CAST(dense_rank() OVER (PARTITION BY pos ORDER BY ppr_projs_ros DESC NULLS FIRST) AS INTEGER) AS ppr_rank,
+  CAST(dense_rank() OVER (PARTITION BY pos ORDER BY half_ppr_projs_ros DESC NULLS FIRST) AS INTEGER)
+    AS half_ppr_rank
+FROM players"""
+REPLACEMENT_RANK_SWEEP_SQL = f"""WITH {_PLAYERS_CTE},
+pooled AS (
+  SELECT pos AS pool, ppr_projs_ros, half_ppr_projs_ros FROM players WHERE pos IN ('QB', 'RB', 'WR', 'TE')
+  UNION ALL
+  SELECT 'FLEX', ppr_projs_ros, half_ppr_projs_ros FROM players WHERE pos IN ('RB', 'WR', 'TE')),
+long AS (
+  SELECT DISTINCT pool, 'ppr' AS metric, ppr_projs_ros AS v FROM pooled
+  UNION ALL
+  SELECT DISTINCT pool, 'half_ppr' AS metric, half_ppr_projs_ros AS v FROM pooled),
+ranked AS (
+  SELECT pool, metric, v,
+    CAST(dense_rank() OVER (PARTITION BY pool, metric ORDER BY v DESC NULLS FIRST) AS INTEGER) AS n
+  FROM long)
+SELECT pool, metric, n, v AS benchmark FROM ranked WHERE n <= {SWEEP_PLACES}"""

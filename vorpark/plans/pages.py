@@ -138,3 +138,13 @@ def coverage(feed_pages: DataFrame) -> DataFrame:
 
 def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage(_pages(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): landing keys need only the page metadata.
+LANDING_KEYS_SQL = """
+WITH cur AS (SELECT DISTINCT endpoint, run_date FROM feed_pages WHERE status = 200)
+SELECT endpoint, run_date,
+  (CASE WHEN endpoint IN ('qb', 'rb', 'wr', 'te') THEN 'football' ELSE 'basketball' END)
+  || '/ros/' || endpoint || '/' || endpoint || '_' || strftime(run_date, '%m-%d-%Y') || '.csv'
+  AS object_key
+FROM cur"""
