@@ -85,3 +85,33 @@ def test_extract_on_stored_pages(spark, sf0001):
     ext = pages.html_table_extract(spark, sf0001)
     assert ext.where(F.size("cells") != F.size("header")).count() == 0
     assert ext.select("page_id", "row_idx").distinct().count() == ext.count()
+
+
+TRICKY = [
+    "<TABLE><THEAD><TR><TH>A<TH>B</THEAD><TBODY><TR><TD>1<TD>2<TR><TD>3</TABLE>",
+    "<table><tr><td title='a>b'>x &lt; y &nbsp; z</td><td><!-- gone -->k</td></tr></table>",
+    "<table><thead><tr><th colspan=3>G</th></tr><tr><th>a</th><th></th><th>c</th></tr></thead>"
+    "<tbody><tr><td colspan='x'>1</td><td>2<br>3</td></tr></tbody><tfoot><tr><td>f</td></tr></tfoot></table>",
+    "<p>no</p><tablet></tablet><table><tr><td><script>if (a<b) {}</script>s</td></tr></table>",
+    "<table><tbody><tr><td>open",
+    "<table><thead><tr><th>A</th></tr></thead><tbody><tr><td>1</td><td>extra</td></tr></tbody></table>",
+]
+
+
+def test_tokenizer_agrees_with_reference_parser():
+    from vorpark.sources.html import parse_first_table_reference
+
+    for page in TRICKY + [TWO_LEVEL]:
+        assert parse_first_table(page) == parse_first_table_reference(page), page
+
+
+def test_tokenizer_agrees_on_stored_pages(data_dir):
+    import duckdb
+
+    from vorpark.sources.html import parse_first_table_reference
+
+    for scale in ("sf0.001", "odd"):
+        rows = duckdb.sql(
+            f"SELECT html FROM '{data_dir / scale}/feed_pages.parquet' WHERE html IS NOT NULL").fetchall()
+        for (page,) in rows:
+            assert parse_first_table(page) == parse_first_table_reference(page)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vorpark.session import path_exists
+from vorpark.session import materialize, path_exists
 
 
 def stamp(df: DataFrame, as_of: dt.date, date_col: str = "projection_date") -> DataFrame:
@@ -63,7 +63,7 @@ def upsert_snapshot(spark, path: str, new_rows: DataFrame, keys: Sequence[str],
         merged = kept.unionByName(new)
     else:
         merged = new
-    merged = merged.distinct().checkpoint(eager=True)
+    merged = materialize(merged.distinct())
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 

@@ -128,11 +128,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate (parsed pages, a recomputed history) feeds
-    several branches of a plan: it is computed once, and a lost executor
-    re-reads the written files instead of recomputing the lineage.
+    several branches of a plan: it is computed once, a lost executor re-reads
+    the written files instead of recomputing the lineage, and filters and
+    column pruning still reach the re-read scan.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/vorpark-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -1,9 +1,11 @@
 """First-table extraction from stored HTML pages.
 
-Pages are parsed on the executors with the standard library's ``html.parser``
-inside ``mapInPandas``: one output row per page holding its header (one list of
-level names per column) and its body rows. Everything after that (exploding
-rows, picking columns by name, cleaning) runs as built-in Spark expressions.
+Pages are parsed on the executors inside ``mapInPandas`` by a regex tokenizer
+over the first table only: one output row per page holding its header (one
+list of level names per column) and its body rows. Everything after that
+(exploding rows, picking columns by name, cleaning) runs as built-in Spark
+expressions. An equivalent parser on the standard library's ``html.parser``
+is kept as the reference the tokenizer is tested against.
 
 This module imports only the standard library and pandas so that its functions
 can be shipped to executors by value.
@@ -11,6 +13,8 @@ can be shipped to executors by value.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 # Widest colspan honoured; a larger value is treated as this many columns so a
@@ -119,13 +123,157 @@ class _FirstTableParser(HTMLParser):
             self._cell.append(data)
 
 
+# One token of markup: a comment, a declaration or processing instruction, a
+# tag (name and raw attributes; quoted values may hold '>'), or a run of text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
+    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|[^<]+|<",
+    re.S,
+)
+_COLSPAN = re.compile(r"""\bcolspan\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_RAW_TEXT = ("script", "style")
+
+
+def _span_of(attrs: str) -> int:
+    m = _COLSPAN.search(attrs)
+    if not m:
+        return 1
+    value = next(g for g in m.groups() if g is not None)
+    try:
+        n = int(value.strip())
+    except ValueError:
+        return 1
+    return min(max(n, 1), MAX_COLSPAN)
+
+
+def _fast_first_table(html: str):
+    """Regex tokenizer for the first table; same output as the ``html.parser`` path."""
+    lower = html.lower()
+    start = lower.find("<table")
+    while start >= 0 and not (start + 6 == len(html) or not html[start + 6].isalnum()):
+        start = lower.find("<table", start + 6)
+    if start < 0:
+        return None
+    depth = 0
+    section = None
+    head: list[list[str | None]] = []
+    body: list[list[str | None]] = []
+    row = None
+    row_section = None
+    cell = None
+    span = 1
+    pos = start
+    n = len(html)
+
+    def close_cell():
+        nonlocal cell, span
+        if cell is not None and row is not None:
+            row.extend([clean_text([unescape("".join(cell))])] * span)
+        cell = None
+        span = 1
+
+    def close_row():
+        nonlocal row
+        close_cell()
+        if row is not None:
+            if row_section == "thead":
+                head.append(row)
+            elif row_section in ("tbody", None):
+                body.append(row)
+        row = None
+
+    while pos < n:
+        m = _TOKEN.match(html, pos)
+        pos = m.end()
+        text = m.group(0)
+        if text.startswith("<!") or text.startswith("<?"):
+            continue
+        name = m.group(2)
+        if name is None:
+            if depth and cell is not None:
+                cell.append(text)
+            continue
+        tag = name.lower()
+        closing = m.group(1) == "/"
+        if not closing and tag in _RAW_TEXT:
+            end = lower.find(f"</{tag}", pos)
+            end = n if end < 0 else end
+            if depth and cell is not None:
+                cell.append(html[pos:end])
+            pos = end
+            continue
+        if tag == "table":
+            if closing:
+                depth -= 1
+                if depth == 0:
+                    close_row()
+                    break
+            else:
+                depth += 1
+            continue
+        if depth != 1:
+            continue
+        if closing:
+            if tag in ("td", "th"):
+                close_cell()
+            elif tag == "tr":
+                close_row()
+            elif tag in ("thead", "tbody", "tfoot"):
+                close_row()
+                section = None
+            continue
+        if tag in ("thead", "tbody", "tfoot"):
+            close_row()
+            section = tag
+        elif tag == "tr":
+            close_row()
+            row = []
+            row_section = section
+        elif tag in ("td", "th"):
+            close_cell()
+            if row is None:
+                row = []
+                row_section = section
+            cell = []
+            span = _span_of(m.group(3))
+    else:
+        close_row()
+    return head, body
+
+
+def _shape(head, body):
+    width = max([len(r) for r in head] + [len(r) for r in body] + [0])
+    levels = head if head else [[]]
+    header = [
+        [
+            (row[j] if j < len(row) and row[j] is not None else f"Unnamed: {j}_level_{i}")
+            for i, row in enumerate(levels)
+        ]
+        for j in range(width)
+    ]
+    rows = [r + [None] * (width - len(r)) for r in body]
+    return header, rows
+
+
 def parse_first_table(html: str | None):
     """Return ``(header, rows)`` of the first table, or ``None`` without a table.
 
+    A regex tokenizer does the work (several times faster than the standard
+    library's event parser, and the page parse is the one Python stage).
+
     ``header`` has one entry per column: the header-row names top to bottom,
     colspan expanded, an empty name in header row i at column j replaced by
     ``'Unnamed: j_level_i'``. Body rows are padded with ``None`` to the width.
     """
+    if not html:
+        return None
+    found = _fast_first_table(html)
+    return None if found is None else _shape(*found)
+
+
+def parse_first_table_reference(html: str | None):
+    """The same result through ``html.parser`` (kept to cross-check the tokenizer)."""
     if not html:
         return None
     parser = _FirstTableParser()
@@ -135,18 +283,7 @@ def parse_first_table(html: str | None):
         return None
     if not parser.done:
         parser._close_row()
-    head, body = parser.head_rows, parser.body_rows
-    width = max([len(r) for r in head] + [len(r) for r in body] + [0])
-    levels = head if head else [[]]
-    header = [
-        [
-            (row[j] if j < len(row) and row[j] is not None else f"Unnamed: {j}_level_{i}")
-            for i, row in enumerate(levels)
-        ]
-        for j in range(width)
-    ]
-    rows = [r + [None] * (width - len(r)) for r in body]
-    return header, rows
+    return _shape(parser.head_rows, parser.body_rows)
 
 
 def parse_page_batches(batches):

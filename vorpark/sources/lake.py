@@ -22,6 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import json
+import uuid
+
+from vorpark.session import list_names, materialize, read_text, write_text
+
 # CSV dialect: quotes doubled inside quoted values, nothing trimmed, null as
 # an unquoted empty field and the empty text as "".
 CSV_OPTIONS = {
@@ -42,8 +47,11 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
-# Widest file the reader binds; a wider header fails loudly.
+# Widest file the reader binds when a landing has no column records; a wider
+# header fails loudly.
 MAX_FILE_COLUMNS = 256
+# Hidden folder (ignored by Spark's readers) with each write's column list.
+COLUMN_RECORDS = "_landing_columns"
 KEY_COLUMNS = ("page_no", "row_idx")
 COLUMNS_FIELD = "_columns"
 
@@ -78,12 +86,28 @@ def column_union(page_rows: DataFrame) -> list[str]:
 def land(page_rows: DataFrame, root: str, date_col: str = "run_date") -> None:
     """Write page rows as headered CSV under endpoint and load-date partitions.
 
-    Only the partitions present in ``page_rows`` are replaced.
+    Only the partitions present in ``page_rows`` are replaced. The rows are
+    written to the checkpoint folder first: finding the union of column names
+    and writing the files then read the same materialized rows, so upstream
+    work (page parsing) runs once.
     """
+    page_rows = materialize(page_rows)
     names = column_union(page_rows)
     frame = landing_frame(page_rows, names, date_col)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.options(**CSV_OPTIONS).partitionBy("endpoint", "load_date").csv(root)
+    spark = page_rows.sparkSession
+    write_text(spark, f"{root}/{COLUMN_RECORDS}/{uuid.uuid4().hex}.json", json.dumps(names))
+
+
+def landing_width(spark: SparkSession, root: str) -> int:
+    """Columns of the widest file ever written to ``root`` (from the writers' records)."""
+    widths = []
+    for name in list_names(spark, f"{root}/{COLUMN_RECORDS}"):
+        text = read_text(spark, f"{root}/{COLUMN_RECORDS}/{name}")
+        if text:
+            widths.append(len(json.loads(text)) + len(KEY_COLUMNS) + 1)
+    return max(widths) if widths else MAX_FILE_COLUMNS
 
 
 def read_landing(spark: SparkSession, root: str, load_date=None, endpoints=None) -> DataFrame:
@@ -92,8 +116,9 @@ def read_landing(spark: SparkSession, root: str, load_date=None, endpoints=None)
     A ``load_date`` or ``endpoints`` filter prunes partitions before any file
     is opened.
     """
+    width = landing_width(spark, root)
     schema = T.StructType(
-        [T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_FILE_COLUMNS)]
+        [T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)]
         + [T.StructField("endpoint", T.StringType()), T.StructField("load_date", T.DateType())]
     )
     raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(root)
@@ -101,7 +126,7 @@ def read_landing(spark: SparkSession, root: str, load_date=None, endpoints=None)
         raw = raw.where(F.col("load_date") == F.lit(load_date))
     if endpoints is not None:
         raw = raw.where(F.col("endpoint").isin(*endpoints))
-    values = F.array(*[F.col(f"_c{i}") for i in range(MAX_FILE_COLUMNS)])
+    values = F.array(*[F.col(f"_c{i}") for i in range(width + 1)])
     rows = raw.select(
         "endpoint", "load_date",
         F.col("_metadata.file_path").alias("_file"),
@@ -112,9 +137,9 @@ def read_landing(spark: SparkSession, root: str, load_date=None, endpoints=None)
         F.min_by(F.struct("_rid", "_v"), "_rid").alias("_h")
     ).select("_file", F.col("_h._rid").alias("_hrid"), F.col("_h._v").alias("_names"))
     body = rows.join(headers, "_file", "inner").where(F.col("_rid") != F.col("_hrid"))
-    too_wide = F.get(F.col("_names"), MAX_FILE_COLUMNS - 1).isNotNull()
+    too_wide = F.get(F.col("_names"), width).isNotNull()
     body = body.withColumn("_v", F.when(
-        too_wide, F.raise_error(F.lit(f"a landed file is wider than {MAX_FILE_COLUMNS} columns"))
+        too_wide, F.raise_error(F.lit(f"a landed file is wider than {width} columns"))
     ).otherwise(F.col("_v")))
 
     def by_name(name):
