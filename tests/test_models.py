@@ -40,7 +40,7 @@ def test_players_score_and_flags(spark):
     ], PROJ)
     stats = spark.createDataFrame([(D, "Sam Vale", 20.0, 8.0), (D, "Sam Vale II", 20.0, 8.0)],
                                   "run_date date, player string, fga double, fta double")
-    players = basketball.build_players(proj, stats).collect()
+    players = basketball.build_players(proj, proj, stats).collect()
     assert len(players) == 2
     p = players[0]
     assert (p["proj_fgm"], p["proj_ftm"], p["proj_fantasy_pts"]) == (10.0, 6.0, 45.0)

@@ -55,14 +55,15 @@ def page_rows(feed_pages: DataFrame, run_date=None, up_to=None) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def build_players(projections: DataFrame, stats: DataFrame) -> DataFrame:
+def build_players(overall: DataFrame, lists: DataFrame, stats: DataFrame) -> DataFrame:
     """Player dimension per run date (``run_date`` plus the model's 25 columns).
 
     Overall projections are paired with season statistics on the first two
     name tokens; the seven position flags come from one grouped aggregate over
-    the position lists; the fantasy score is the weighted sum.
+    the position lists; the fantasy score is the weighted sum. ``overall`` and
+    ``lists`` are projection rows (endpoint overall, and the seven lists).
     """
-    overall = projections.where(F.col("endpoint") == "overall")
+    overall = overall.where(F.col("endpoint") == "overall")
     season = stats.select("run_date", F.col("player").alias("stat_player"), "fga", "fta")
     pairs = matching.name_token_join(overall, season, "player", "stat_player", keys=["run_date"])
     pairs = pairs.select(
@@ -78,16 +79,26 @@ def build_players(projections: DataFrame, stats: DataFrame) -> DataFrame:
         F.col("mins").alias("proj_mins"),
     )
     flags = matching.membership_flags(
-        projections, "player", "endpoint", {p: f"pos_{p}" for p in POSITION_LISTS}, keys=["run_date"]
+        lists, "player", "endpoint", {p: f"pos_{p}" for p in POSITION_LISTS}, keys=["run_date"]
     )
     out = matching.attach_flags(pairs, flags, "player", FLAG_COLS, keys=["run_date"])
     out = out.withColumn("proj_fantasy_pts", weighted_score(BASKETBALL_SCORE_TERMS))
     return out.select("run_date", *PLAYER_COLUMNS)
 
 
+# Endpoint families parsed separately, so each page is parsed once.
+FAMILIES = {"overall": ("overall",), "lists": POSITION_LISTS, "season": ("season_stats",)}
+
+
+def inputs_from_pages(feed_pages: DataFrame, run_date=None, up_to=None):
+    """(overall projections, position-list projections, season statistics)."""
+    rows = feeds.family_rows(feed_pages, FAMILIES, run_date=run_date, up_to=up_to)
+    return (ingest.basketball_projections(rows["overall"]),
+            ingest.basketball_projections(rows["lists"]), ingest.season_stats(rows["season"]))
+
+
 def players_from_pages(feed_pages: DataFrame, run_date=None, up_to=None) -> DataFrame:
-    rows = page_rows(feed_pages, run_date=run_date, up_to=up_to)
-    return build_players(ingest.basketball_projections(rows), ingest.season_stats(rows))
+    return build_players(*inputs_from_pages(feed_pages, run_date=run_date, up_to=up_to))
 
 
 def players_once(feed_pages: DataFrame, up_to=None) -> DataFrame:
@@ -205,7 +216,7 @@ def dense_rank_global(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     """All players of a date ranked by fantasy score (one window over distinct scores)."""
     fp = _pages(spark, tables_dir)
     d = resolve_as_of(fp, as_of)
-    players = players_from_pages(fp, run_date=d)
+    players = materialize(players_from_pages(fp, run_date=d))
     ranked = ranking.dense_rank_rows(players, ["run_date"], "proj_fantasy_pts")
     return ranked.select("player", "team", "proj_fantasy_pts", F.col("rank").cast("int"))
 
@@ -214,7 +225,7 @@ def dense_rank_pools(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     """Players ranked within each position pool they belong to and within ALL."""
     fp = _pages(spark, tables_dir)
     d = resolve_as_of(fp, as_of)
-    players = players_from_pages(fp, run_date=d)
+    players = materialize(players_from_pages(fp, run_date=d))
     pooled = ranking.explode_pools(players, POOL_FLAGS, always=ALL_POOL, pool_col="pool")
     ranked = ranking.dense_rank_rows(pooled, ["run_date", "pool"], "proj_fantasy_pts")
     return ranked.select("pool", "player", "proj_fantasy_pts", F.col("rank").cast("int"))
@@ -222,15 +233,13 @@ def dense_rank_pools(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 def _date_inputs(spark, tables_dir, as_of):
     fp = _pages(spark, tables_dir)
-    d = resolve_as_of(fp, as_of)
-    rows = page_rows(fp, run_date=d)
-    return ingest.basketball_projections(rows), ingest.season_stats(rows)
+    return inputs_from_pages(fp, run_date=resolve_as_of(fp, as_of))
 
 
 def name_token_join(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Overall projection rows paired with season rows on the first two name tokens."""
-    proj, stats = _date_inputs(spark, tables_dir, as_of)
-    overall = proj.where(F.col("endpoint") == "overall").select("run_date", "player")
+    overall, _, stats = _date_inputs(spark, tables_dir, as_of)
+    overall = overall.select("run_date", "player")
     season = stats.select("run_date", F.col("player").alias("stat_player"))
     pairs = matching.name_token_join(overall, season, "player", "stat_player", keys=["run_date"])
     return pairs.select("player", "stat_player", "token1", "token2")
@@ -238,9 +247,8 @@ def name_token_join(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 
 def name_match_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Projected names matching no season row, or several, under the two-token match."""
-    proj, stats = _date_inputs(spark, tables_dir, as_of)
-    names = (proj.where((F.col("endpoint") == "overall") & F.col("player").isNotNull())
-             .select("player").distinct())
+    overall, _, stats = _date_inputs(spark, tables_dir, as_of)
+    names = overall.where(F.col("player").isNotNull()).select("player").distinct()
     names = matching.with_name_tokens(names, "player")
     counts = (matching.with_name_tokens(stats, "player")
               .groupBy("token1", "token2").agg(F.count(F.lit(1)).alias("match_count")))
@@ -251,9 +259,8 @@ def name_match_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 def membership_flags(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Each distinct overall name with a 0/1 flag per position list."""
-    proj, _ = _date_inputs(spark, tables_dir, as_of)
-    names = (proj.where((F.col("endpoint") == "overall") & F.col("player").isNotNull())
-             .select("player").distinct())
-    flags = matching.membership_flags(proj, "player", "endpoint",
+    overall, lists, _ = _date_inputs(spark, tables_dir, as_of)
+    names = overall.where(F.col("player").isNotNull()).select("player").distinct()
+    flags = matching.membership_flags(lists, "player", "endpoint",
                                       {p: f"pos_{p}" for p in POSITION_LISTS})
     return matching.attach_flags(names, flags, "player", FLAG_COLS).select("player", *FLAG_COLS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vorpark.functions.scoring import value_over
-from vorpark.operators import ranking, valuation
+from vorpark.operators import ranking
 from vorpark.session import read_table
 
 SEGMENT_PLACE = 11
@@ -30,13 +30,12 @@ def value_over_replacement(customers: DataFrame) -> DataFrame:
     seg_places = ranking.distinct_places(pooled, ["pool"], "c_acctbal", max_place=FLEX_PLACE)
     wanted = F.when(F.col("pool") == FLEX_POOL, F.lit(FLEX_PLACE)).otherwise(F.lit(SEGMENT_PLACE))
     levels = seg_places.where(F.col("place") == wanted).select("pool", F.col("c_acctbal").alias("bench"))
-    flex_row = valuation.pivot_benchmarks(levels.withColumn("_g", F.lit(1)), ["_g"], "pool",
-                                          {"bench": "flex_benchmark"}, [FLEX_POOL],
-                                          required=FLEX_POOL)
+    # The flex bar is one value: a scalar subquery, evaluated once, instead of a
+    # join. Without a 51st flex balance there is no flex bar and no valuations.
+    flex_bar = levels.where(F.col("pool") == FLEX_POOL).select("bench").scalar()
     seg_levels = levels.where(F.col("pool") != FLEX_POOL).select(
         F.col("pool").alias("c_mktsegment"), F.col("bench").alias("pos_benchmark"))
-    out = base.withColumn("_g", F.lit(1))
-    out = valuation.attach_benchmarks(out, flex_row, ["_g"]).drop("_g")
+    out = base.withColumn("flex_benchmark", flex_bar).where(F.col("flex_benchmark").isNotNull())
     out = out.join(seg_levels, "c_mktsegment", "left")
     return out.select(
         "c_custkey", "c_mktsegment", "c_acctbal", "pos_benchmark", "flex_benchmark",

@@ -54,13 +54,15 @@ def basketball_daily_run(spark: SparkSession, feed_pages: DataFrame, registry: D
     lake.land(rows, f"{root}/landing")
     landed = lake.read_landing(spark, f"{root}/landing", load_date=as_of,
                                endpoints=BASKETBALL_ENDPOINTS).withColumnRenamed("load_date", "run_date")
-    report = staging.stage(spark, staging.source_rows(landed), registry, root, f"basketball-{as_of}")
+    report = staging.stage(spark, staging.source_rows(landed, landed, landed), registry, root,
+                           f"basketball-{as_of}")
     if not any(r["rows_in"] for r in report.where(
             F.col("endpoint").isin(*BASKETBALL_ENDPOINTS)).collect()):
         raise ValueError(f"no basketball rows for {as_of}: staging kept as it was")
     reports.write_report(spark, reports.source_report(feed_pages, registry, as_of),
                          f"{root}/checks/source_checks", as_of)
-    players = bb.build_players(ingest.basketball_projections(landed), ingest.season_stats(landed))
+    projections = ingest.basketball_projections(landed)
+    players = bb.build_players(projections, projections, ingest.season_stats(landed))
     players = _write_table(spark, players, f"{root}/models/basketball_players")
     bench = _write_table(spark, bb.build_benchmarks(players), f"{root}/models/basketball_benchmarks")
     hpath = history_path(root, "basketball")
@@ -98,7 +100,8 @@ def football_daily_run(spark: SparkSession, ranking_feed: DataFrame, feed_pages:
     lake.land(stat_rows, f"{root}/landing")
     landed = lake.read_landing(spark, f"{root}/landing", load_date=as_of,
                                endpoints=FOOTBALL_POSITIONS).withColumnRenamed("load_date", "run_date")
-    staging.stage(spark, staging.source_rows(landed), registry, root, f"football-{as_of}")
+    staging.stage(spark, staging.source_rows(landed, landed, landed), registry, root,
+                  f"football-{as_of}")
     rosters = leagues.flatten_rosters(feeds.current_documents(league_docs))
     rosters = _write_table(spark, rosters, f"{root}/staging/roster")
     _write_table(spark, leagues.build_teams(rosters), f"{root}/models/football_teams")

@@ -19,17 +19,27 @@ def _inputs(spark, tables_dir, as_of):
     return fp, resolve_as_of(fp, as_of)
 
 
+# Endpoint families parsed separately, so each page is parsed once.
+FAMILIES = {"lists": BASKETBALL_LISTS, "season": (SEASON_STATS,), "football": FOOTBALL_POSITIONS}
+
+
 def page_rows_of(fp: DataFrame, d) -> DataFrame:
     """Current page rows of one run date, every endpoint."""
     return feeds.current_page_rows(feeds.page_filter(fp, run_date=d))
 
 
+def families_of(fp: DataFrame, d) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(basketball list rows, season statistics rows, football rows) of one run date."""
+    rows = feeds.family_rows(fp, FAMILIES, run_date=d)
+    return rows["lists"], rows["season"], rows["football"]
+
+
 # ---------------------------------------------------------------- typed staging
 
 def typed_staging_cast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     fp, d = _inputs(spark, tables_dir, as_of)
     registry = read_table(spark, tables_dir, "field_registry")
-    return staging.typed_cast(staging.source_rows(page_rows_of(fp, d)), registry)
+    return staging.typed_cast(staging.source_rows(*families_of(fp, d)), registry)
 
 
 def staging_replace(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
@@ -37,7 +47,7 @@ def staging_replace(spark: SparkSession, tables_dir: str, as_of=None, root: str
     fp, d = _inputs(spark, tables_dir, as_of)
     registry = read_table(spark, tables_dir, "field_registry")
     root = root or new_run_dir(spark, "staging")
-    return staging.stage(spark, staging.source_rows(page_rows_of(fp, d)), registry, root, str(d))
+    return staging.stage(spark, staging.source_rows(*families_of(fp, d)), registry, root, str(d))
 
 
 def staging_load(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
@@ -48,17 +58,18 @@ def staging_load(spark: SparkSession, tables_dir: str, as_of=None, root: str | N
     lake.land(page_rows_of(fp, d), f"{root}/landing")
     landed = lake.read_landing(spark, f"{root}/landing", load_date=d).withColumnRenamed(
         "load_date", "run_date")
-    return staging.stage(spark, staging.source_rows(landed), registry, root, str(d))
+    return staging.stage(spark, staging.source_rows(landed, landed, landed), registry, root, str(d))
 
 
 # ---------------------------------------------------------------- source checks
 
-def endpoint_row_counts(rows: DataFrame) -> DataFrame:
+def endpoint_row_counts(list_rows: DataFrame, season_rows: DataFrame,
+                        football_rows: DataFrame) -> DataFrame:
     """Rows each endpoint's cleaner yields: ``endpoint, rows``."""
-    lists = ingest.basketball_projections(rows).groupBy("endpoint").count()
-    season = ingest.season_stats(rows).agg(F.count(F.lit(1)).alias("count")).select(
+    lists = ingest.basketball_projections(list_rows).groupBy("endpoint").count()
+    season = ingest.season_stats(season_rows).agg(F.count(F.lit(1)).alias("count")).select(
         F.lit(SEASON_STATS).alias("endpoint"), "count")
-    foot = ingest.football_stat_lines(rows).groupBy("endpoint").count()
+    foot = ingest.football_stat_lines(football_rows).groupBy("endpoint").count()
     return lists.unionByName(season).unionByName(foot).withColumnRenamed("count", "rows")
 
 
@@ -77,7 +88,7 @@ def found_columns(parsed: DataFrame) -> DataFrame:
 
 
 def non_empty_report(fp: DataFrame, d) -> DataFrame:
-    return checks.non_empty(endpoint_row_counts(page_rows_of(fp, d)), ALL_ENDPOINTS)
+    return checks.non_empty(endpoint_row_counts(*families_of(fp, d)), ALL_ENDPOINTS)
 
 
 def schema_drift_report(fp: DataFrame, registry: DataFrame, d) -> DataFrame:
@@ -86,7 +97,7 @@ def schema_drift_report(fp: DataFrame, registry: DataFrame, d) -> DataFrame:
 
 
 def value_length_report(fp: DataFrame, registry: DataFrame, d) -> DataFrame:
-    texts = staging.typed_cast(staging.source_rows(page_rows_of(fp, d)), registry)
+    texts = staging.typed_cast(staging.source_rows(*families_of(fp, d)), registry)
     return checks.value_lengths(texts, registry, staging.NUMBER_TEXT_LIMIT)
 
 

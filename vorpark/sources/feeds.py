@@ -139,3 +139,16 @@ def current_documents(league_docs: DataFrame) -> DataFrame:
         F.max_by(F.struct(*cols), F.struct("fetched_at", "doc_id")).alias("doc")
     )
     return pick.select("doc.*")
+
+
+def family_rows(feed_pages: DataFrame, families: dict, run_date=None, up_to=None) -> dict:
+    """Current page rows per endpoint family, each parsed from its own page subset.
+
+    The parser is opaque to the optimizer, so an endpoint filter applied after
+    it cannot reach the scan; filtering each family before parsing keeps every
+    page parsed exactly once however many cleaners read the families.
+    """
+    return {
+        name: current_page_rows(page_filter(feed_pages, endpoints, run_date=run_date, up_to=up_to))
+        for name, endpoints in families.items()
+    }
