@@ -16,7 +16,7 @@ from vorpark.functions.numbers import parse_trimmed_number
 from vorpark.functions.scoring import value_over
 from vorpark.operators import history as hist_ops
 from vorpark.operators import ranking, valuation
-from vorpark.session import read_table, resolve_as_of
+from vorpark.session import materialize, read_table, resolve_as_of
 from vorpark.sources import feeds
 
 POSITIONS = tuple(p.upper() for p in FOOTBALL_POSITIONS)
@@ -173,13 +173,15 @@ def football_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 def football_valuations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     rf = _feed(spark, tables_dir)
     d = resolve_as_of(rf, as_of)
-    players = players_from_feed(rf, run_date=d)
-    hist = history_rows(players_from_feed(rf, up_to=d))
-    return build_valuations(players, build_benchmarks(players), hist, d)
+    # The history and the day's players come from one written copy of the
+    # players up to the day, read by three branches of the plan.
+    every = materialize(players_from_feed(rf, up_to=d))
+    players = every.where(F.col("run_date") == F.lit(d))
+    return build_valuations(players, build_benchmarks(players), history_rows(every), d)
 
 
 def football_valuations_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    players = players_from_feed(_feed(spark, tables_dir))
+    players = materialize(players_from_feed(_feed(spark, tables_dir)))
     return build_valuations_by_date(players, build_benchmarks(players), history_rows(players))
 
 
