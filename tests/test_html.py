@@ -61,6 +61,18 @@ def test_spark_parse_keeps_keys_and_drops_copies(spark):
     assert [r["row_idx"] for r in rows.orderBy("row_idx").collect()] == [0, 1, 2]
 
 
+def test_a_page_copied_into_every_partition_is_parsed_once(spark):
+    # One page re-delivered 400 times beside 40 single pages, spread over 16 partitions.
+    page = "<table><thead><tr><th>Player</th></tr></thead><tr><td>{}</td></tr><tr><td>x</td></tr></table>"
+    rows = [(7, page.format("hot"))] * 400 + [(100 + i, page.format(f"p{i}")) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id bigint, html string").repartition(16)
+    parsed = feeds.parse_pages(pages)
+    got = {r["page_id"]: r["rows"] for r in parsed.collect()}
+    assert len(got) == 41
+    assert got[7] == [["hot"], ["x"]]
+    assert got[139] == [["p39"], ["x"]]
+
+
 def test_current_page_is_latest_successful_fetch(spark):
     import datetime as dt
 

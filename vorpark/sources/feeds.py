@@ -39,17 +39,15 @@ def current_pages(feed_pages: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each distinct page once: ``(page_id, *keep, has_table, header, rows)``.
 
-    ``pages`` needs ``page_id`` and ``html``. Pages are hash-partitioned by
-    page_id over every shuffle partition (instead of letting adaptive
-    coalescing pack them into a few Python tasks), so the copies of a
-    re-delivered page meet in one task, which parses the first and skips the
-    rest; no sort of the html is needed. ``keep`` columns are carried through
-    the parser so no join back is needed.
+    ``pages`` needs ``page_id`` and ``html``. Copies of a re-delivered page are
+    dropped by a partial aggregate on page_id before the shuffle, so however
+    many copies one page has, at most one per map task crosses the network and
+    one reaches the parser. ``keep`` columns are carried through the parser so
+    no join back is needed.
     """
     _ship_parser()
     keys = ("page_id",) + tuple(k for k in keep if k != "page_id")
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    src = pages.select(*keys, "html").repartition(n, "page_id")
+    src = pages.select(*keys, "html").dropDuplicates(["page_id"])
     fields = {f.name: f.dataType.simpleString() for f in src.schema.fields}
     schema = ", ".join(f"{k} {fields[k]}" for k in keys) + (
         ", has_table boolean, header array<array<string>>, rows array<array<string>>"
@@ -58,11 +56,7 @@ def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     parse_table = html_parser.parse_first_table
 
     def parse(batches):
-        seen = set()
         for pdf in batches:
-            fresh = ~pdf["page_id"].isin(seen) & ~pdf["page_id"].duplicated()
-            pdf = pdf[fresh]
-            seen.update(pdf["page_id"].tolist())
             out = pdf[key_list].copy()
             parsed = [parse_table(h if isinstance(h, str) else None) for h in pdf["html"]]
             out["has_table"] = [p is not None for p in parsed]
