@@ -73,3 +73,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = ranking.replacement_levels(scores(spark, vals).repartition(7), [], "pool", "v", {"P": 11})
     b = ranking.replacement_levels(scores(spark, vals).coalesce(1), [], "pool", "v", {"P": 11})
     assert [r["benchmark"] for r in a.collect()] == [r["benchmark"] for r in b.collect()] == [26.0]
+
+
+def test_bucketed_places_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        g = "hot" if i % 3 else rnd.choice(["a", "b", None])  # one group holds two thirds
+        v = None if rnd.random() < 0.02 else float(rnd.randint(-300, 300)) / 4
+        rows.append((g, v))
+    rows += [("single", 1.0), ("nulls", None), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r["g"], r["v"]): r["place"]
+           for r in ranking.bucketed_places(df, ["g"], "v", buckets=5).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        vals = {v for gg, v in rows if gg == g}
+        order = ([None] if None in vals else []) + sorted((v for v in vals if v is not None), reverse=True)
+        want.update({(g, v): i + 1 for i, v in enumerate(order)})
+    assert got == want
+    no_group = {r["v"]: r["place"] for r in ranking.bucketed_places(df, [], "v", buckets=3).collect()}
+    vals = {v for _, v in rows}
+    order = [None] + sorted((v for v in vals if v is not None), reverse=True)
+    assert no_group == {v: i + 1 for i, v in enumerate(order)}

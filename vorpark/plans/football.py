@@ -208,16 +208,25 @@ def filter_threshold(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 
 def dense_rank_partitioned(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Players ranked within their position by each scoring."""
+    """Players ranked within their position by each scoring.
+
+    Both scorings' places come from the same players (read once from a
+    written copy) and are joined back together, so the second rank does not
+    re-plan the first.
+    """
     rf = _feed(spark, tables_dir)
     d = resolve_as_of(rf, as_of)
-    players = players_from_feed(rf, run_date=d).select(
-        "run_date", "player_id", "pos", "ppr_projs_ros", "half_ppr_projs_ros")
-    ranked = ranking.dense_rank_rows(players, ["run_date", "pos"], "ppr_projs_ros", "ppr_rank")
-    ranked = ranking.dense_rank_rows(ranked, ["run_date", "pos"], "half_ppr_projs_ros",
-                                     "half_ppr_rank")
-    return ranked.select("player_id", "pos", "ppr_projs_ros", "half_ppr_projs_ros",
-                         F.col("ppr_rank").cast("int"), F.col("half_ppr_rank").cast("int"))
+    players = materialize(players_from_feed(rf, run_date=d).select(
+        "run_date", "player_id", "pos", "ppr_projs_ros", "half_ppr_projs_ros"))
+    group = ["run_date", "pos"]
+    out = players
+    for metric, rank_col in (("ppr_projs_ros", "ppr_rank"), ("half_ppr_projs_ros", "half_ppr_rank")):
+        places = ranking.bucketed_places(players, group, metric, place_col=rank_col)
+        places = places.select(*[F.col(c).alias(f"_k_{c}") for c in (*group, metric)], rank_col)
+        cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in (*group, metric)]
+        out = out.join(places, cond, "inner").drop(*[f"_k_{c}" for c in (*group, metric)])
+    return out.select("player_id", "pos", "ppr_projs_ros", "half_ppr_projs_ros",
+                      F.col("ppr_rank").cast("int"), F.col("half_ppr_rank").cast("int"))
 
 
 SWEEP_PLACES = 60
