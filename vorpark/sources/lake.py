@@ -11,9 +11,9 @@ Reading binds every file by *its own* header line, not by position: the first
 record of each file is its header, found per file as the row with the lowest
 ``monotonically_increasing_id`` (files are read whole, in order, since
 ``multiLine`` files are not split). Files written by different runs may
-therefore have different columns in any order. The small per-file header
-table is broadcast back to the rows; it costs a second, column-light pass
-over the files.
+therefore have different columns in any order. The per-file header table
+(one row per file) is joined back to the rows on the file path; Spark
+broadcasts it when its measured size allows.
 """
 
 from __future__ import annotations
