@@ -5,6 +5,8 @@ Everything is a built-in expression, aggregate or join; no Python runs on the ex
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,55 +26,59 @@ def _words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """``doc_id, host, chars, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``.
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once.
+
+    The optimizer may move an expression into the places that use it, and inside a lambda it
+    would then be computed for every element.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words stand in 5-word windows that ``words`` holds twice or more.
 
-    ``n_repeat_words`` counts the words inside 5-word windows that the text holds twice or
-    more. Windows are sorted by hash within their own row, and only in rows that repeat any.
+    Windows are sorted by hash within their own row, and only in rows that repeat any.
     """
+
+    def count(starts: Column) -> Column:
+        reach = F.transform(starts, lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, i + 1) - at, F.lit(WINDOW))))
+        return F.aggregate(reach, F.lit(0), lambda total, n: total + n)
+
+    def starts(pairs: Column) -> Column:
+        def repeated(pair: Column, i: Column) -> Column:
+            return pair.h.eqNullSafe(F.get(pairs, i - 1).h) | pair.h.eqNullSafe(F.get(pairs, i + 1).h)
+
+        return F.sort_array(F.transform(F.filter(pairs, repeated), lambda pair: pair.i))
+
+    def of_hashes(hashes: Column) -> Column:
+        pairs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        none = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(none, F.lit(0)).otherwise(_with(_with(pairs, starts), count))
+
+    def of_words(own: Column) -> Column:
+        at = F.sequence(F.lit(0), F.size(own) - WINDOW)
+        return _with(F.transform(at, lambda i: F.xxhash64(*[F.get(own, i + k) for k in range(WINDOW)])), of_hashes)
+
+    return _with(words, lambda own: F.when(F.size(own) <= WINDOW, F.lit(0)).otherwise(of_words(own))).cast("long")
+
+
+def text_measures(docs: DataFrame) -> DataFrame:
+    """``doc_id, chars, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of each text."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
-    five = ", ".join(f"words[i + {k}]" for k in range(WINDOW))
-    return (
-        docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
-            F.char_length(text).cast("long").alias("chars"),
-            F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-            lines.alias("lines"),
-            _words(text).alias("words"),
-        )
-        .select(
-            "doc_id", "host", "chars", "n_symbols",
-            F.size("words").cast("long").alias("n_words"),
-            F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.expr(
-                f"if(size(words) > {WINDOW}, transform(sequence(0, size(words) - {WINDOW}), i -> xxhash64({five})), array())"
-            ).alias("windows"),
-        )
-        .withColumn(
-            "sorted",
-            F.expr(
-                "if(size(array_distinct(windows)) < size(windows),"
-                " sort_array(transform(windows, (h, i) -> struct(h, i))), array())"
-            ),
-        )
-        .withColumn(
-            "starts",
-            F.expr(
-                "sort_array(transform(filter(sorted, (x, i) ->"
-                " x.h <=> get(sorted, i - 1).h or x.h <=> get(sorted, i + 1).h), x -> x.i))"
-            ),
-        )
-        .withColumn(
-            "n_repeat_words",
-            F.expr(
-                f"aggregate(transform(starts, (at, i) -> cast(least({WINDOW}, coalesce(get(starts, i + 1) - at, {WINDOW}))"
-                " as bigint)), 0L, (a, b) -> a + b)"
-            ),
-        )
-        .drop("windows", "sorted", "starts")
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.char_length(text).cast("long").alias("chars"),
+        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        _with(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
+        _words(text).alias("words"),
+    ).select(
+        "doc_id", "chars",
+        F.size("words").cast("long").alias("n_words"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        "n_symbols", "n_dup_lines",
+        _repeated_words(F.col("words")).alias("n_repeat_words"),
     )
 
 
