@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.rows import SCHEMA, some_documents, words_of
-from vorpark.llm import exchange, substring_dedup
+from vorpark.llm import bwt, exchange, substring_dedup, suffix_dedup
 
 
 def passages(seed: int = 5) -> list[tuple]:
@@ -43,3 +43,35 @@ def test_words_in_repeated_windows_go(spark, monkeypatch, bucket_bytes):
 
 def test_no_documents(spark):
     assert substring_dedup.drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("bucket_bytes", [1 << 24, 20_000])
+def test_bytes_of_earlier_strings_go(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(exchange, "BUCKET_BYTES", bucket_bytes)
+    rows = passages(6)
+    seen, want = set(), set()
+    for doc, text, *_ in sorted(rows):
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for i in range(len(data) - 99):
+            if data[i : i + 100] in seen:
+                gone[i : i + 100] = b"\1" * 100
+            seen.add(data[i : i + 100])
+        kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
+        spans = len([x for x in bytes(gone).split(b"\0") if x])
+        want.add((doc, len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest()))
+    got = suffix_dedup.drop_earlier_strings(spark.createDataFrame(rows, SCHEMA)).drop("kept").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(rows)
+
+
+def test_merged_transforms_are_in_suffix_order():
+    rng = random.Random(2)
+    shards = [["".join(rng.choices("ab", k=rng.randint(1, 30))).encode() for _ in range(9)] for _ in range(3)]
+    shards = [sorted(set(texts)) for texts in shards]
+    texts = [t for own in shards for t in own]
+    begin = [sum(len(t) + 1 for t in texts[:i]) for i in range(len(texts))]
+    suffixes, interval = bwt.merge([bwt.transform(own) for own in shards], 6)
+    whole = {b + i: t[i : i + 6] for t, b in zip(texts, begin, strict=True) for i in range(len(t) - 5)}
+    found = [(whole[s], interval[i]) for i, s in enumerate(suffixes.tolist()) if s in whole]
+    assert found == sorted(found) and len(found) == len(whole)
+    assert len(set(found)) == len(set(whole.values())) == len({i for _, i in found})

@@ -115,20 +115,38 @@ def words(block: Block, fold: bool = False) -> Words:
     return Words(start, end, hashes, np.searchsorted(start, block.bounds))
 
 
+def run_starts(of: np.ndarray, n: int, k: int) -> np.ndarray:
+    """Where runs of ``k`` consecutive items within one text start, of ``n`` items in all."""
+    ok = np.zeros(n + 1, np.int32)
+    np.add.at(ok, of[:-1], 1)
+    np.add.at(ok, np.maximum(of[1:] - k + 1, of[:-1]), -1)
+    return np.flatnonzero(np.cumsum(ok[:-1]))
+
+
 def windows(items: np.ndarray, of: np.ndarray, k: int, stream: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``k`` consecutive items within one text, and where each starts."""
     n = len(items)
     up, down = _powers(int(_ITEM_BASES[stream]), _room(n))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((mix(items, 7) if stream else items) * up[:n], out=total[1:])
-    ok = np.zeros(n + 1, np.int32)
-    last = np.maximum(of[1:] - k + 1, of[:-1])
-    np.add.at(ok, of[:-1], 1)
-    np.add.at(ok, last, -1)
-    at = np.flatnonzero(np.cumsum(ok[:-1]))
+    at = run_starts(of, n, k)
     return mix((total[at + k] - total[at]) * down[at], stream), at
 
 
+def byte_windows(block: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for runs of ``k`` bytes."""
+    return windows(_byte_codes(False)[block.data], block.bounds, k)
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of each ``width`` consecutive values."""
+    span = 1
+    while 2 * span <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[: len(values) - width + span], values[width - span :])
+
+
 def covered(at: np.ndarray, k: int, n: int) -> np.ndarray:
     """Which of ``n`` places lie in a run of ``k`` places that starts at one of ``at``."""
     delta = np.zeros(n + 1, np.int32)

@@ -105,3 +105,30 @@ def packed_rows(table: pa.Table, unpack: Callable) -> Iterator[tuple[int, np.nda
 
 def unpack_hashes(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint64)
+
+
+def known_hashes(table: pa.Table) -> np.ndarray:
+    """All hashes that the parts sent one bucket, sorted."""
+    parts = [own for _, own in packed_rows(table, unpack_hashes)]
+    return np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
+
+
+def cells_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The counter of each hash in a sketch of ``parts * 2**24`` cells."""
+    return hashes & np.uint64((parts << CELL_BITS) - 1)
+
+
+def sketch_of(hashes: np.ndarray, bucket: int, parts: int) -> pa.Table:
+    """A bucket's count-min sketch, one row for each part; counts above two are kept as two."""
+    cells = at_most_twice(cells_of(hashes, parts))
+    low = cells & np.uint64((1 << CELL_BITS) - 1)
+    return to_parts(bucket, low, part_of(cells, parts), parts, pack_cells)
+
+
+def estimated_repeated(sketches: pa.Table) -> pa.Table:
+    """Merge one part's sketches; tell each bucket which of its cells were hit twice or more."""
+    rows = list(packed_rows(sketches, unpack_cells))
+    twice = repeated(np.concatenate([cells for _, cells in rows]))
+    part = sketches["part"][0].as_py()
+    hits = ((bucket, np.unique(cells[among(cells, twice)])) for bucket, cells in rows)
+    return answers((bucket, (cells | np.uint64(part << CELL_BITS)).tobytes()) for bucket, cells in hits if len(cells))

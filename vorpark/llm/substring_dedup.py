@@ -19,19 +19,19 @@ from pyspark.sql import DataFrame
 from vorpark.llm.arrays import Block, blocks, covered, windows, words
 from vorpark.llm.exchange import (
     ANSWER,
-    CELL_BITS,
     QUESTION,
     among,
     answers,
-    at_most_twice,
+    cells_of,
+    estimated_repeated,
     hashes_of,
     in_buckets,
-    pack_cells,
+    known_hashes,
     packed_rows,
     part_of,
     repeated,
+    sketch_of,
     to_parts,
-    unpack_cells,
     unpack_hashes,
 )
 
@@ -43,15 +43,6 @@ def _windows(block: Block, stream: int) -> np.ndarray:
     return windows(found.hash, found.of, WINDOW, stream)[0]
 
 
-def _estimated_repeated(sketches: pa.Table) -> pa.Table:
-    """Merge one part's sketches; tell each bucket which of its cells were hit twice or more."""
-    rows = list(packed_rows(sketches, unpack_cells))
-    twice = repeated(np.concatenate([cells for _, cells in rows]))
-    part = sketches["part"][0].as_py()
-    hits = ((bucket, np.unique(cells[among(cells, twice)])) for bucket, cells in rows)
-    return answers((bucket, (cells | np.uint64(part << CELL_BITS)).tobytes()) for bucket, cells in hits if len(cells))
-
-
 def _exactly_repeated(keys: pa.Table) -> pa.Table:
     rows = list(packed_rows(keys, unpack_hashes))
     twice = repeated(np.concatenate([own for _, own in rows]))
@@ -59,14 +50,9 @@ def _exactly_repeated(keys: pa.Table) -> pa.Table:
     return answers((bucket, own.tobytes()) for bucket, own in hits if len(own))
 
 
-def _known(table: pa.Table) -> np.ndarray:
-    parts = [own for _, own in packed_rows(table, unpack_hashes)]
-    return np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
-
-
 def _kept(docs: pa.Table, found: pa.Table) -> pa.Table:
     """Take the words out that repeated windows cover."""
-    known, rows = _known(found), []
+    known, rows = known_hashes(found), []
     texts = docs["text"].combine_chunks()
     for block in blocks(texts):
         own = words(block)
@@ -97,15 +83,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.groupBy("bucket")
 
     def sketch(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
-        hashes = hashes_of(own["text"], lambda block: _windows(block, 0))
-        cells = at_most_twice(hashes & np.uint64((parts << CELL_BITS) - 1))
-        low = cells & np.uint64((1 << CELL_BITS) - 1)
-        return to_parts(key[0].as_py(), low, part_of(cells, parts), parts, pack_cells)
+        return sketch_of(hashes_of(own["text"], lambda block: _windows(block, 0)), key[0].as_py(), parts)
 
     def exact_keys(key: tuple[pa.Scalar, ...], own: pa.Table, estimated: pa.Table) -> pa.Table:
-        cells, keys = _known(estimated), [np.zeros((2, 0), np.uint64)]
+        cells, keys = known_hashes(estimated), [np.zeros((2, 0), np.uint64)]
         for block in blocks(own["text"]):
-            hashes = _windows(block, 0) & np.uint64((parts << CELL_BITS) - 1)
+            hashes = cells_of(_windows(block, 0), parts)
             maybe = among(hashes, cells)
             keys.append(np.stack([part_of(hashes[maybe], parts), _windows(block, 1)[maybe]]))
         part, own_keys = np.concatenate(keys, axis=1)
@@ -116,7 +99,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         return to_parts(key[0].as_py(), own_keys[keep], part[keep], parts, np.ndarray.tobytes)
 
     sketches = docs.applyInArrow(sketch, QUESTION)
-    estimated = sketches.groupBy("part").applyInArrow(_estimated_repeated, ANSWER)
+    estimated = sketches.groupBy("part").applyInArrow(estimated_repeated, ANSWER)
     keys = docs.cogroup(estimated.groupBy("bucket")).applyInArrow(exact_keys, QUESTION)
     exact = keys.groupBy("part").applyInArrow(_exactly_repeated, ANSWER)
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
