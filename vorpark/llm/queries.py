@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vorpark.llm import exact_dedup, mixing, near_dedup, packing, quality
+from vorpark.llm import (
+    exact_dedup,
+    license_scan,
+    lm_score,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    resampling,
+    substring_dedup,
+    suffix_dedup,
+)
 from vorpark.session import read_table
 
 #: Documents of these sources come from crawls, all others from edited collections.
@@ -38,6 +49,18 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, domain_of_source(), MIXTURE, share=0.9, epochs=4, seed=17)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return substring_dedup.drop_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lm_score.score_texts(read_table(spark, tables_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
 
@@ -46,5 +69,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suffix_dedup.drop_earlier_strings(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many documents as the labels say are good, those most like the good ones first."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return resampling.resample(docs, labels, seed=23)
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_rules(read_table(spark, tables_dir, "documents"))
