@@ -91,7 +91,7 @@ def matching_spans(rows: DataFrame, notices: dict[str, str]) -> DataFrame:
         .join(F.broadcast(templates), "label")
         .where(F.col("end") - F.col("first") >= LEAST_SHARE * F.size("notice"))
     )
-    words = rows.select(F.col("doc_id").alias("of"), F.col("text_key").alias("key"), "words").distinct()
+    words = rows.select(F.col("doc_id").alias("of"), F.col("text_key").alias("key"), "words")
     span = F.slice("words", F.col("first") + 1, F.col("end") - F.col("first"))
     share = F.size(F.array_intersect("notice", span)) / F.size(F.array_distinct("notice"))
     return (
