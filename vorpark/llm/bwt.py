@@ -49,7 +49,10 @@ def merge(shards: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """
     sizes = [len(x.suffix) for x in shards]
     before = np.concatenate([x.before for x in shards])
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
+    seen = np.flatnonzero(np.bincount(before))
+    if len(seen) <= 256:  # one byte each sorts in one pass; the order stays
+        before = np.searchsorted(seen, before).astype(np.uint8)
+    source = np.repeat(np.arange(len(shards), dtype=np.uint8 if len(shards) <= 256 else np.int32), sizes)
     interval = np.zeros(len(before), np.int32)
     symbols = np.empty_like(before)
     for _ in range(depth):

@@ -33,6 +33,7 @@ from vorpark.llm.exchange import (
 LENGTH = 100
 GRAM = 32
 WIDTH = LENGTH - GRAM + 1
+MERGE_BYTES = 1 << 17
 
 STRETCHES = "part int, bucket int, doc_id long, row int, start long, strings long, anchor long, inner boolean, body binary"
 GONE = "bucket int, row int, start long, strings long"
@@ -77,42 +78,56 @@ def _stretches(docs: pa.Table, known: np.ndarray, parts: int) -> Iterator[tuple]
             yield block.first + r, s - int(block.bounds[r]), n, a, i, data[s : s + n + LENGTH - 1]
 
 
+def _later_strings(rows: list[dict], chosen: list[int]) -> Iterator[tuple]:
+    """Merge the transforms of the shards' stretches; all but the earliest string of an interval go."""
+    shards: dict[int, list[int]] = {}
+    for i in chosen:
+        shards.setdefault(rows[i]["bucket"], []).append(i)
+    order = np.array([i for own in shards.values() for i in own])
+    suffixes, interval = bwt.merge([bwt.transform([rows[i]["body"] for i in own]) for own in shards.values()], LENGTH)
+    sizes = np.array([len(rows[i]["body"]) + 1 for i in order])
+    begin = np.cumsum(sizes) - sizes
+    of = np.repeat(np.arange(len(sizes)), sizes)[suffixes]
+    offset = suffixes - begin[of]
+    whole = offset + LENGTH < sizes[of]
+    interval, text, offset = interval[whole], order[of[whole]], offset[whole]
+    shared = np.bincount(interval)[interval] > 1
+    interval, text, offset = interval[shared], text[shared], offset[shared]
+    by_place = np.lexsort((offset, text, interval))  # rows are in corpus order
+    interval, text, offset = interval[by_place], text[by_place], offset[by_place]
+    later = np.flatnonzero(interval[1:] == interval[:-1]) + 1
+    text, offset = text[later], offset[later]
+    by_place = np.lexsort((offset, text))
+    text, offset = text[by_place], offset[by_place]
+    cut = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (offset[1:] != offset[:-1] + 1)])[: len(text)])
+    for at, n in zip(cut.tolist(), np.diff(np.append(cut, len(text))).tolist(), strict=True):
+        x = rows[text[at]]
+        yield x["bucket"], x["row"], x["start"] + int(offset[at]), n
+
+
 def _repeated_strings(stretches: pa.Table) -> pa.Table:
-    """Merge the shards' transforms; all but the earliest string of an interval are gone."""
+    """Strings of one part that stand earlier, as runs. Anchors share no strings, so a few are merged at a time."""
     rows = stretches.to_pylist()
     gone = [(x["bucket"], x["row"], x["start"], x["strings"]) for x in rows if x["body"] is None]
     rows = [x for x in rows if x["body"] is not None]
     rows.sort(key=lambda x: (_LAST if x["doc_id"] is None else x["doc_id"], x["bucket"], x["row"], x["start"]))
     firsts: dict[bytes, int] = {}
-    anchors: dict[int, int] = {}
+    anchors: dict[int, list[int]] = {}
     for i, x in enumerate(rows):
         if firsts.setdefault(x["body"], i) == i:
-            anchors[x["anchor"]] = anchors.get(x["anchor"], 0) + 1 + x["inner"]
+            anchors.setdefault(x["anchor"], []).append(i)
         else:
             gone.append((x["bucket"], x["row"], x["start"], x["strings"]))
-    shards: dict[int, list[int]] = {}
-    for i in firsts.values():
-        if anchors[rows[i]["anchor"]] > 1:
-            shards.setdefault(rows[i]["bucket"], []).append(i)
-    if shards:
-        order = np.array([i for own in shards.values() for i in own])
-        suffixes, interval = bwt.merge([bwt.transform([rows[i]["body"] for i in own]) for own in shards.values()], LENGTH)
-        sizes = np.array([len(rows[i]["body"]) + 1 for i in order])
-        begin = np.cumsum(sizes) - sizes
-        text = np.searchsorted(begin, suffixes, "right") - 1
-        offset = suffixes - begin[text]
-        whole = offset + LENGTH < sizes[text]
-        interval, text, offset = interval[whole], order[text[whole]], offset[whole]
-        by_place = np.lexsort((offset, text, interval))  # rows are in corpus order
-        interval, text, offset = interval[by_place], text[by_place], offset[by_place]
-        later = np.flatnonzero(interval[1:] == interval[:-1]) + 1
-        text, offset = text[later], offset[later]
-        by_place = np.lexsort((offset, text))
-        text, offset = text[by_place], offset[by_place]
-        cut = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (offset[1:] != offset[:-1] + 1)])[: len(text)])
-        for at, n in zip(cut.tolist(), np.diff(np.append(cut, len(text))).tolist(), strict=True):
-            x = rows[text[at]]
-            gone.append((x["bucket"], x["row"], x["start"] + int(offset[at]), n))
+    waiting, size = [], 0
+    for own in anchors.values():
+        if len(own) > 1 or rows[own[0]]["inner"]:
+            waiting += own
+            size += sum(len(rows[i]["body"]) for i in own)
+        if size > MERGE_BYTES:
+            gone.extend(_later_strings(rows, waiting))
+            waiting, size = [], 0
+    if waiting:
+        gone.extend(_later_strings(rows, waiting))
     kinds = {"bucket": pa.int32(), "row": pa.int32(), "start": pa.int64(), "strings": pa.int64()}
     return pa.table({name: pa.array([x[i] for x in gone], kind) for i, (name, kind) in enumerate(kinds.items())})
 
