@@ -15,7 +15,7 @@ from vorpark.llm.frames import id_and_text, store
 
 LENGTH = 2048
 GROUP_PIECES = 50_000
-CACHED_PARTS = 300_000
+CACHED_PARTS = 1_000_000
 GIVERS = 16
 EXCHANGES = 2000
 
