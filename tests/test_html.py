@@ -127,3 +127,26 @@ def test_tokenizer_agrees_on_stored_pages(data_dir):
             f"SELECT html FROM '{data_dir / scale}/feed_pages.parquet' WHERE html IS NOT NULL").fetchall()
         for (page,) in rows:
             assert parse_first_table(page) == parse_first_table_reference(page)
+
+
+def test_capital_dotted_i_before_and_in_the_table():
+    page = (
+        "<p>\u0130\u0130\u0130</p><table><thead><tr><th>Player</th></tr></thead>"
+        "<tbody><tr><td>\u0130lkan<script>x</script></td></tr></tbody></table>"
+    )
+    plain = page.replace("\u0130", "I")
+    assert parse_first_table(page) == _with_dots(parse_first_table(plain))
+
+
+def _with_dots(value):
+    if isinstance(value, str):
+        return value.replace("Ilkan", "\u0130lkan")
+    if isinstance(value, (list, tuple)):
+        return type(value)(_with_dots(x) for x in value)
+    return value
+
+
+def test_wide_colspan_fills_all_its_places():
+    page = "<table><thead><tr><th colspan=1500>A</th></tr></thead><tbody><tr><td>1</td></tr></tbody></table>"
+    header, rows = parse_first_table(page)
+    assert header == [["A"]] * 1500 and rows == [["1"] + [None] * 1499]

@@ -22,11 +22,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a local one only when none is set.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is. A bare local session (tests, a laptop) gets a fresh folder here.
+    is; without one, executors could not read what others wrote, so that is an
+    error. A bare local session (tests, a laptop) gets a fresh folder here.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         current = tempfile.mkdtemp(prefix="vorpark-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)

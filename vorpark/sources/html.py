@@ -17,10 +17,6 @@ import re
 from html import unescape
 from html.parser import HTMLParser
 
-# Widest colspan honoured; a larger value is treated as this many columns so a
-# malformed attribute cannot blow up one row.
-MAX_COLSPAN = 1000
-
 
 def clean_text(parts: list[str]) -> str | None:
     """Join text pieces, collapse white space runs to one space, trim; '' -> None."""
@@ -35,7 +31,7 @@ def _colspan(attrs) -> int:
                 n = int(value.strip())
             except ValueError:
                 return 1
-            return min(max(n, 1), MAX_COLSPAN)
+            return max(n, 1)
     return 1
 
 
@@ -144,12 +140,13 @@ def _span_of(attrs: str) -> int:
         n = int(value.strip())
     except ValueError:
         return 1
-    return min(max(n, 1), MAX_COLSPAN)
+    return max(n, 1)
 
 
 def _fast_first_table(html: str):
     """Regex tokenizer for the first table; same output as the ``html.parser`` path."""
-    lower = html.lower()
+    # Places found in `lower` are used in `html`: only the dotted capital I grows in lower case.
+    lower = html.replace("\u0130", "i").lower()
     start = lower.find("<table")
     while start >= 0 and not (start + 6 == len(html) or not html[start + 6].isalnum()):
         start = lower.find("<table", start + 6)
