@@ -26,8 +26,8 @@ def store(df: DataFrame) -> DataFrame:
 
 
 def by_cell(df: DataFrame) -> DataFrame:
-    """Rows of one ``cell`` next to each other, in one partition."""
-    return df.repartition(shuffle_partitions(df), "cell").sortWithinPartitions("cell")
+    """Rows of one ``cell`` next to each other by ``id``, in one partition."""
+    return df.repartition(shuffle_partitions(df), "cell").sortWithinPartitions("cell", "id")
 
 
 def whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
