@@ -59,3 +59,13 @@ def test_upsert_replaces_keys_of_the_day_only(spark, scratch):
     got = sorted((r["player"], r["m"], r["projection_date"].day)
                  for r in spark.read.parquet(path).collect())
     assert got == [("A", 3.0, 30), ("A", 5.0, 29), ("B", 2.0, 30)]
+
+
+def test_a_shorter_rerun_replaces_the_whole_snapshot(spark, scratch):
+    path, first, second = f"{scratch}/history", dt.date(2026, 11, 30), dt.date(2026, 12, 1)
+    players = spark.createDataFrame([("Ana", 1.0), ("Bo", 2.0)], "player string, score double")
+    for day in (first, second):
+        history.replace_snapshot(players, path, day)
+    history.replace_snapshot(players.where("player = 'Bo'"), path, second)
+    got = sorted((r["projection_date"], r["player"]) for r in spark.read.parquet(path).collect())
+    assert got == [(first, "Ana"), (first, "Bo"), (second, "Bo")]

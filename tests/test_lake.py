@@ -47,3 +47,26 @@ def test_landing_a_date_again_replaces_only_that_date(spark, scratch):
     assert got == [(D1, 0, "old1"), (D2, 0, "new2")]
     only = lake.read_landing(spark, root, load_date=D1).collect()
     assert [r["cells"][0] for r in only] == ["old1"]
+
+
+def test_repeated_and_reserved_names_keep_their_own_cells(spark, scratch):
+    names = ["Player", "PTS", "pts", "PTS", "endpoint", "_columns"]
+    cells = ["Ana", "1", "2", "3", "x", "y"]
+    lake.land(spark.createDataFrame([("pg", D1, 1, 0, names, cells)], SCHEMA), f"{scratch}/landing")
+    row = lake.read_landing(spark, f"{scratch}/landing").first()
+    assert (row["columns"], row["cells"]) == (names, cells)
+
+
+def test_a_page_of_300_columns_comes_back_whole(spark, scratch):
+    names, cells = [f"c{i}" for i in range(300)], [str(i) for i in range(300)]
+    lake.land(spark.createDataFrame([("pg", D1, 1, 0, names, cells)], SCHEMA), f"{scratch}/landing")
+    row = lake.read_landing(spark, f"{scratch}/landing").first()
+    assert (row["columns"], row["cells"]) == (names, cells)
+
+
+def test_a_covered_date_without_rows_ends_empty(spark, scratch):
+    root = f"{scratch}/landing"
+    rows = spark.createDataFrame([("pg", d, 1, 0, ["A"], ["old"]) for d in (D1, D2)], SCHEMA)
+    lake.land(rows, root)
+    lake.land(rows.limit(0), root, covered=rows.where(rows.run_date == D2))
+    assert [r["load_date"] for r in lake.read_landing(spark, root).collect()] == [D1]

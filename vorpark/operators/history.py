@@ -68,6 +68,15 @@ def upsert_snapshot(spark, path: str, new_rows: DataFrame, keys: Sequence[str],
      .partitionBy(date_col).parquet(path))
 
 
+def replace_snapshot(new_rows: DataFrame, path: str, as_of: dt.date, date_col: str = "projection_date") -> None:
+    """Store ``new_rows`` as the whole snapshot of ``as_of``: rows of an earlier run of that day go.
+
+    Other dates stay. ``new_rows`` must not be read from ``path``; without any rows, nothing is written.
+    """
+    writer = stamp(new_rows.distinct(), as_of, date_col).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
+
+
 def lag_dates(as_of: dt.date, lags: Sequence[int]) -> dict[int, dt.date]:
     return {k: as_of - dt.timedelta(days=k) for k in lags}
 

@@ -49,9 +49,10 @@ def read_history_up_to(spark: SparkSession, path: str, as_of: dt.date) -> DataFr
 def basketball_daily_run(spark: SparkSession, feed_pages: DataFrame, registry: DataFrame,
                          root: str, as_of: dt.date) -> DataFrame:
     """One basketball day: land, stage, check, build models, upsert history, value players."""
-    rows = feeds.current_page_rows(feeds.page_filter(feed_pages, BASKETBALL_ENDPOINTS, run_date=as_of))
+    pages = feeds.page_filter(feed_pages, BASKETBALL_ENDPOINTS, run_date=as_of)
+    rows = feeds.current_page_rows(pages)
     rows = rows.select("endpoint", "run_date", "page_no", F.col("row_idx").cast("int"), "columns", "cells")
-    lake.land(rows, f"{root}/landing")
+    lake.land(rows, f"{root}/landing", covered=pages)
     landed = lake.read_landing(spark, f"{root}/landing", load_date=as_of,
                                endpoints=BASKETBALL_ENDPOINTS).withColumnRenamed("load_date", "run_date")
     report = staging.stage(spark, staging.source_rows(landed, landed, landed), registry, root,
@@ -66,7 +67,7 @@ def basketball_daily_run(spark: SparkSession, feed_pages: DataFrame, registry: D
     players = _write_table(spark, players, f"{root}/models/basketball_players")
     bench = _write_table(spark, bb.build_benchmarks(players), f"{root}/models/basketball_benchmarks")
     hpath = history_path(root, "basketball")
-    hist_ops.upsert_snapshot(spark, hpath, players.select(*bb.PLAYER_COLUMNS), ["player"], as_of)
+    hist_ops.replace_snapshot(players.select(*bb.PLAYER_COLUMNS), hpath, as_of)
     hist = read_history_up_to(spark, hpath, as_of)
     vals = bb.build_valuations(players, bench, hist, as_of)
     return _write_table(spark, vals, f"{root}/models/basketball_valuations")
@@ -94,10 +95,11 @@ def football_daily_run(spark: SparkSession, ranking_feed: DataFrame, feed_pages:
                        as_of: dt.date) -> DataFrame:
     """One football day: stage rankings, stat lines and rosters; models; history; valuations."""
     rankings = stage_rankings(spark, fb.feed_rows(ranking_feed, run_date=as_of), root, as_of)
-    stat_rows = feeds.current_page_rows(feeds.page_filter(feed_pages, FOOTBALL_POSITIONS, run_date=as_of))
+    pages = feeds.page_filter(feed_pages, FOOTBALL_POSITIONS, run_date=as_of)
+    stat_rows = feeds.current_page_rows(pages)
     stat_rows = stat_rows.select("endpoint", "run_date", "page_no", F.col("row_idx").cast("int"),
                                  "columns", "cells")
-    lake.land(stat_rows, f"{root}/landing")
+    lake.land(stat_rows, f"{root}/landing", covered=pages)
     landed = lake.read_landing(spark, f"{root}/landing", load_date=as_of,
                                endpoints=FOOTBALL_POSITIONS).withColumnRenamed("load_date", "run_date")
     staging.stage(spark, staging.source_rows(landed, landed, landed), registry, root,
@@ -108,7 +110,7 @@ def football_daily_run(spark: SparkSession, ranking_feed: DataFrame, feed_pages:
     players = _write_table(spark, fb.build_players(rankings), f"{root}/models/football_players")
     bench = _write_table(spark, fb.build_benchmarks(players), f"{root}/models/football_benchmarks")
     hpath = history_path(root, "football")
-    hist_ops.upsert_snapshot(spark, hpath, players.select(*fb.PLAYER_COLUMNS), ["player_id"], as_of)
+    hist_ops.replace_snapshot(players.select(*fb.PLAYER_COLUMNS), hpath, as_of)
     hist = read_history_up_to(spark, hpath, as_of)
     vals = fb.build_valuations(players, bench, hist, as_of)
     return _write_table(spark, vals, f"{root}/models/football_valuations")

@@ -21,7 +21,7 @@ def landing_rows(feed_pages: DataFrame, run_date=None) -> DataFrame:
 
 def land_pages(feed_pages: DataFrame, root: str, run_date=None) -> None:
     """Land every (endpoint, run date) — or one run date — from its current pages."""
-    lake.land(landing_rows(feed_pages, run_date), root)
+    lake.land(landing_rows(feed_pages, run_date), root, covered=feeds.page_filter(feed_pages, run_date=run_date))
 
 
 def csv_lake_roundtrip(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

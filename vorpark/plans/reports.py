@@ -55,7 +55,7 @@ def staging_load(spark: SparkSession, tables_dir: str, as_of=None, root: str | N
     fp, d = _inputs(spark, tables_dir, as_of)
     registry = read_table(spark, tables_dir, "field_registry")
     root = root or new_run_dir(spark, "staging-load")
-    lake.land(page_rows_of(fp, d), f"{root}/landing")
+    lake.land(page_rows_of(fp, d), f"{root}/landing", covered=fp.where(F.col("run_date") == F.lit(d)))
     landed = lake.read_landing(spark, f"{root}/landing", load_date=d).withColumnRenamed(
         "load_date", "run_date")
     return staging.stage(spark, staging.source_rows(landed, landed, landed), registry, root, str(d))

@@ -4,8 +4,10 @@ Writing: one dataset, ``{root}/endpoint=<e>/load_date=<yyyy-mm-dd>/part-*.csv``.
 Each row carries ``page_no``, ``row_idx``, one column per page column name
 (header levels joined with '_') and ``_columns``, the page's own column list
 as JSON, so a page's width and order survive even when pages of one write
-have different headers. Landing a date again replaces exactly the endpoint and
-date partitions it writes (dynamic partition overwrite); all others stay.
+have different headers. A name that a page repeats, in any case, or that the landing
+uses itself gets its own file column: the second ``PTS`` is ``PTS  (2)``. Landing
+a date again replaces exactly the endpoint and date partitions it covers (dynamic
+partition overwrite); all others stay.
 
 Reading binds every file by *its own* header line, not by position: the first
 record of each file is its header, found per file as the row with the lowest
@@ -22,10 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import json
-import uuid
-
-from vorpark.session import list_names, materialize, read_text, write_text
+from vorpark.session import list_names, materialize, write_text
 
 # CSV dialect: quotes doubled inside quoted values, nothing trimmed, null as
 # an unquoted empty field and the empty text as "".
@@ -47,67 +46,92 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
-# Widest file the reader binds when a landing has no column records; a wider
-# header fails loudly.
-MAX_FILE_COLUMNS = 256
-# Hidden folder (ignored by Spark's readers) with each write's column list.
-COLUMN_RECORDS = "_landing_columns"
+# Hidden folder (ignored by Spark's readers) with a file named after each width written.
+WIDTHS = "_landing_widths"
 KEY_COLUMNS = ("page_no", "row_idx")
 COLUMNS_FIELD = "_columns"
 
 
-def landing_frame(page_rows: DataFrame, names: list[str], date_col: str = "run_date") -> DataFrame:
-    """Rows in landing layout for the given union of column names."""
-    values = {}
-    for n in names:
-        pos = F.array_position(F.col("columns"), F.lit(n)).cast("int")
-        values[n] = F.get(F.col("cells"), pos - F.lit(1))
-    return page_rows.select(
+# Names that page columns can't have in a file.
+OWN_COLUMNS = ("endpoint", "load_date", *KEY_COLUMNS, COLUMNS_FIELD)
+# The CSV library's own default, raised where a landing is wider.
+CSV_COLUMNS = 20480
+
+
+def file_columns(columns: F.Column) -> F.Column:
+    """The file column of each of a page's columns, told apart by name and occurrence."""
+    taken = F.concat(F.array(*map(F.lit, OWN_COLUMNS)), columns)
+
+    def label(name, i):
+        before = F.slice(taken, F.lit(1), i + F.lit(len(OWN_COLUMNS)))
+        n = F.size(F.filter(before, lambda other: F.lower(other) == F.lower(name)))
+        return F.when(n == 0, name).otherwise(F.concat(name, F.lit("  ("), (n + 1).cast("string"), F.lit(")")))
+
+    return F.transform(columns, label)
+
+
+def _lower_all(names: F.Column) -> F.Column:
+    return F.transform(names, F.lower)
+
+
+def landing_frame(page_rows: DataFrame, names: dict[str, str], date_col: str = "run_date") -> DataFrame:
+    """Rows in landing layout for the given file columns (lower-cased name to spelling)."""
+    rows = page_rows.withColumn("_labels", _lower_all(file_columns(F.col("columns"))))
+    return rows.select(
         "endpoint", F.col(date_col).alias("load_date"),
         F.col("page_no").cast("string").alias("page_no"),
         F.col("row_idx").cast("string").alias("row_idx"),
         F.to_json(F.col("columns")).alias(COLUMNS_FIELD),
-        *[values[n].alias(n) for n in names],
+        *[
+            F.get("cells", F.array_position("_labels", F.lit(lower)).cast("int") - F.lit(1)).alias(name)
+            for lower, name in names.items()
+        ],
     )
 
 
-def column_union(page_rows: DataFrame) -> list[str]:
-    """Distinct column names of the rows to land (bounded by header variety, not rows)."""
-    names = page_rows.select(F.explode("columns").alias("n")).distinct().collect()
-    found = sorted({r[0] for r in names if r[0] is not None})
-    clash = {n for n in found if n in (*KEY_COLUMNS, COLUMNS_FIELD, "endpoint", "load_date")}
-    if clash:
-        raise ValueError(f"page columns clash with landing columns: {sorted(clash)}")
-    if len(found) + 3 > MAX_FILE_COLUMNS:
-        raise ValueError(f"{len(found)} columns exceed the landing width {MAX_FILE_COLUMNS}")
-    return found
+def column_union(page_rows: DataFrame) -> dict[str, str]:
+    """File columns of the rows to land (bounded by header variety, not rows)."""
+    labels = page_rows.select("columns").distinct().select(F.explode(file_columns(F.col("columns"))).alias("name"))
+    found = labels.where("name is not null").groupBy(F.lower("name").alias("lower")).agg(F.min("name").alias("name"))
+    return dict(sorted(tuple(row) for row in found.collect()))
 
 
-def land(page_rows: DataFrame, root: str, date_col: str = "run_date") -> None:
+def _markers(covered: DataFrame, date_col: str) -> DataFrame:
+    """A row without a page number for each covered partition, so that it is replaced even if nothing else is left."""
+    return covered.select("endpoint", date_col).distinct().selectExpr(
+        "endpoint", date_col, "cast(null as int) as page_no", "cast(null as int) as row_idx",
+        "cast(array() as array<string>) as columns", "cast(array() as array<string>) as cells",
+    )
+
+
+def land(page_rows: DataFrame, root: str, date_col: str = "run_date", covered: DataFrame | None = None) -> None:
     """Write page rows as headered CSV under endpoint and load-date partitions.
 
-    Only the partitions present in ``page_rows`` are replaced. The rows are
+    The partitions present in ``page_rows`` are replaced, and those of the endpoints and
+    dates in ``covered``: where no row is left for one, it ends empty. The rows are
     written to the checkpoint folder first: finding the union of column names
     and writing the files then read the same materialized rows, so upstream
     work (page parsing) runs once.
     """
+    page_rows = page_rows.select("endpoint", date_col, "page_no", "row_idx", "columns", "cells")
+    if covered is not None:
+        page_rows = page_rows.unionByName(_markers(covered, date_col))
     page_rows = materialize(page_rows)
     names = column_union(page_rows)
-    frame = landing_frame(page_rows, names, date_col)
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**CSV_OPTIONS).partitionBy("endpoint", "load_date").csv(root)
+    width = len(names) + len(KEY_COLUMNS) + 1
     spark = page_rows.sparkSession
-    write_text(spark, f"{root}/{COLUMN_RECORDS}/{uuid.uuid4().hex}.json", json.dumps(names))
+    write_text(spark, f"{root}/{WIDTHS}/{width}", "")
+    writer = landing_frame(page_rows, names, date_col).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic").option("maxColumns", max(CSV_COLUMNS, width))
+    writer.options(**CSV_OPTIONS).partitionBy("endpoint", "load_date").csv(root)
 
 
 def landing_width(spark: SparkSession, root: str) -> int:
-    """Columns of the widest file ever written to ``root`` (from the writers' records)."""
-    widths = []
-    for name in list_names(spark, f"{root}/{COLUMN_RECORDS}"):
-        text = read_text(spark, f"{root}/{COLUMN_RECORDS}/{name}")
-        if text:
-            widths.append(len(json.loads(text)) + len(KEY_COLUMNS) + 1)
-    return max(widths) if widths else MAX_FILE_COLUMNS
+    """Columns of the widest file in ``root``: as recorded, else at most the commas of any line and one."""
+    widths = [int(name) for name in list_names(spark, f"{root}/{WIDTHS}") if name.isdigit()]
+    if widths:
+        return max(widths)
+    return spark.read.text(root).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
 
 
 def read_landing(spark: SparkSession, root: str, load_date=None, endpoints=None) -> DataFrame:
@@ -121,7 +145,8 @@ def read_landing(spark: SparkSession, root: str, load_date=None, endpoints=None)
         [T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)]
         + [T.StructField("endpoint", T.StringType()), T.StructField("load_date", T.DateType())]
     )
-    raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(root)
+    raw = spark.read.schema(schema).options(**READ_OPTIONS).option(
+        "maxColumns", max(CSV_COLUMNS, width + 1)).csv(root)
     if load_date is not None:
         raw = raw.where(F.col("load_date") == F.lit(load_date))
     if endpoints is not None:
@@ -135,7 +160,7 @@ def read_landing(spark: SparkSession, root: str, load_date=None, endpoints=None)
     )
     headers = rows.groupBy("_file").agg(
         F.min_by(F.struct("_rid", "_v"), "_rid").alias("_h")
-    ).select("_file", F.col("_h._rid").alias("_hrid"), F.col("_h._v").alias("_names"))
+    ).select("_file", F.col("_h._rid").alias("_hrid"), _lower_all(F.col("_h._v")).alias("_names"))
     body = rows.join(headers, "_file", "inner").where(F.col("_rid") != F.col("_hrid"))
     too_wide = F.get(F.col("_names"), width).isNotNull()
     body = body.withColumn("_v", F.when(
@@ -149,13 +174,13 @@ def read_landing(spark: SparkSession, root: str, load_date=None, endpoints=None)
     cols = F.from_json(by_name(COLUMNS_FIELD), "array<string>")
     out = body.select(
         "endpoint", "load_date",
-        by_name("page_no").cast("int").alias("page_no"),
-        by_name("row_idx").cast("int").alias("row_idx"),
+        by_name("page_no").try_cast("int").alias("page_no"),
+        by_name("row_idx").try_cast("int").alias("row_idx"),
         cols.alias("columns"),
         "_names", "_v",
     )
-    out = out.withColumn("cells", F.transform(
-        F.col("columns"),
+    out = out.withColumn("_labels", _lower_all(file_columns(F.col("columns")))).withColumn("cells", F.transform(
+        F.col("_labels"),
         lambda n: F.get(F.col("_v"), F.array_position(F.col("_names"), n).cast("int") - F.lit(1)),
-    )).drop("_names", "_v")
-    return out
+    ))
+    return out.where("page_no is not null").drop("_names", "_v", "_labels")

@@ -59,11 +59,7 @@ def land_touched(spark: SparkSession, batch: DataFrame, store: str, landing: str
     touched = batch.select("endpoint", "run_date").distinct()
     touched = spark.createDataFrame(touched.collect(), touched.schema)
     rows = current_rows_from_store(spark, store, touched)
-    markers = touched.select("endpoint", "run_date", F.lit(None).cast("int").alias("page_no"),
-                             F.lit(None).cast("int").alias("row_idx"),
-                             F.array().cast("array<string>").alias("columns"),
-                             F.array().cast("array<string>").alias("cells"))
-    lake.land(rows.unionByName(markers), landing)
+    lake.land(rows, landing, covered=touched)
 
 
 def start(spark: SparkSession, source: str, schema, root: str, trigger_once: bool = True,
@@ -92,8 +88,8 @@ def start(spark: SparkSession, source: str, schema, root: str, trigger_once: boo
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
-    """The stream's landing read back (marker rows skipped)."""
-    return lake.read_landing(spark, f"{root}/landing").where(F.col("page_no").isNotNull())
+    """The stream's landing read back."""
+    return lake.read_landing(spark, f"{root}/landing")
 
 
 LANDED_COLUMNS = ("endpoint", "load_date", "page_no", "row_idx", "columns", "cells")
