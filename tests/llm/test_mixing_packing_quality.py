@@ -132,6 +132,15 @@ def test_lines_on_many_pages_of_a_host_are_removed(spark):
     assert texts[5] == f"{line(5)}\n{line(305)}" and texts[101] == rows[61][1] and texts[203] == rows[70][1]
 
 
+def test_pages_that_share_several_lines_count_one_by_one(spark):
+    menu = "\n".join(line(i) for i in range(30))
+    rows = [(i, f"{menu}\n{line(100 + i)}", "x") for i in range(60)] + [(100, menu, "x"), (101, menu, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert quality.common_lines(docs, 59).count() == 30 and quality.common_lines(docs, 61).count() == 0
+    got = {r.doc_id: (r.removed_lines, r.kept) for r in quality.quality_rules(docs).collect()}
+    assert got == {row[0]: (30, False) for row in rows[:-1]} | {101: (0, True)}
+
+
 @pytest.mark.parametrize("job", ["quality", "mixing", "packing"])
 def test_empty_table(spark, job):
     docs = spark.createDataFrame([], SCHEMA)

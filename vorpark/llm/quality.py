@@ -103,15 +103,14 @@ def common_lines(
 ) -> DataFrame:
     """``host, key`` of lines in more than both ``least_documents`` and ``least_share`` of a host's documents.
 
-    A line must stand in different company to count: documents whose other lines have the
-    same smallest key (copies and near copies of one text) count as one document. So a
-    text that was copied a thousand times isn't taken for page furniture.
+    Documents of a host whose lines have the same set of keys (copies of one text) count as one
+    document for these lines. So a text that was copied a thousand times isn't taken for page
+    furniture.
     """
     own = _lines(docs).select("host", F.expr("array_sort(array_distinct(keys.key))").alias("keys"))
     hosts = own.groupBy("host").agg(F.count("*").alias("documents"))
-    company = F.expr("explode(transform(keys, k -> struct(k as key, if(k = keys[0], get(keys, 1), keys[0]) as other)))")
     return (
-        own.select("host", company.alias("line")).select("host", "line.key", "line.other").distinct()
+        own.distinct().select("host", F.explode("keys").alias("key"))
         .groupBy("host", "key").agg(F.count("*").alias("rows")).where(F.col("rows") > least_documents)
         .join(hosts, "host").where(F.col("rows") > least_share * F.col("documents"))
         .select("host", "key")
