@@ -45,10 +45,7 @@ def test_no_documents(spark):
     assert substring_dedup.drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("bucket_bytes", [1 << 24, 20_000])
-def test_bytes_of_earlier_strings_go(spark, monkeypatch, bucket_bytes):
-    monkeypatch.setattr(exchange, "BUCKET_BYTES", bucket_bytes)
-    rows = passages(6)
+def without_earlier_strings(rows: list[tuple]) -> set[tuple]:
     seen, want = set(), set()
     for doc, text, *_ in sorted(rows):
         data = (text or "").encode()
@@ -60,8 +57,25 @@ def test_bytes_of_earlier_strings_go(spark, monkeypatch, bucket_bytes):
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         spans = len([x for x in bytes(gone).split(b"\0") if x])
         want.add((doc, len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest()))
+    return want
+
+
+@pytest.mark.parametrize("bucket_bytes", [1 << 24, 20_000])
+def test_bytes_of_earlier_strings_go(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(exchange, "BUCKET_BYTES", bucket_bytes)
+    rows = passages(6)
     got = suffix_dedup.drop_earlier_strings(spark.createDataFrame(rows, SCHEMA)).drop("kept").collect()
-    assert {tuple(r) for r in got} == want and len(got) == len(rows)
+    assert {tuple(r) for r in got} == without_earlier_strings(rows) and len(got) == len(rows)
+
+
+def test_lines_repeated_within_one_text_go(spark):
+    rng = random.Random(7)
+    rows = [
+        (100 * n + times, ("".join(rng.choices("abcdefgh ", k=n - 1)) + "\n") * times, *[None] * 6)
+        for n in (67, 68, 69, 70, 71, 138) for times in (2, 3, 4, 9)
+    ]
+    got = suffix_dedup.drop_earlier_strings(spark.createDataFrame(rows, SCHEMA)).drop("kept").collect()
+    assert {tuple(r) for r in got} == without_earlier_strings(rows)
 
 
 def test_merged_transforms_are_in_suffix_order():

@@ -69,7 +69,7 @@ def _stretches(docs: pa.Table, known: np.ndarray, parts: int) -> Iterator[tuple]
         count = np.diff(np.append(first, len(at)))
         maybe = among(cells_of(own[first], parts), known)
         start, count, anchor = at[first[maybe]], count[maybe], own[first[maybe]]
-        twice = np.concatenate([[0], np.cumsum((grams[1:] == grams[:-1]) & (np.diff(chosen) < WIDTH)), [0]])
+        twice = np.concatenate([[0], np.cumsum((grams[1:] == grams[:-1]) & (np.diff(chosen) <= WIDTH)), [0]])
         low, high = np.searchsorted(chosen, start), np.searchsorted(chosen, start + count + WIDTH - 1)
         inner = twice[high - 1] > twice[low]
         row = np.searchsorted(block.bounds, start, "right") - 1
