@@ -78,6 +78,27 @@ def test_lines_repeated_within_one_text_go(spark):
     assert {tuple(r) for r in got} == without_earlier_strings(rows)
 
 
+def test_no_part_gathers_the_edges_of_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "BUCKET_BYTES", 200_000)
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    shared = "".join(rng.choices(letters, k=300))
+    rows = [
+        (i, "".join(rng.choices(letters, k=150)) + shared + "".join(rng.choices(letters, k=150)), *[None] * 6)
+        for i in range(2000)
+    ]
+    repeated_strings = suffix_dedup._repeated_strings
+
+    def bounded(stretches):
+        together = Counter(x["anchor"] for x in stretches.to_pylist() if x["body"] is not None)
+        assert max(together.values(), default=0) < 800
+        return repeated_strings(stretches)
+
+    monkeypatch.setattr(suffix_dedup, "_repeated_strings", bounded)
+    got = suffix_dedup.drop_earlier_strings(spark.createDataFrame(rows, SCHEMA)).drop("kept").collect()
+    assert {tuple(r) for r in got} == without_earlier_strings(rows)
+
+
 def test_merged_transforms_are_in_suffix_order():
     rng = random.Random(2)
     shards = [["".join(rng.choices("ab", k=rng.randint(1, 30))).encode() for _ in range(9)] for _ in range(3)]

@@ -133,9 +133,9 @@ def windows(items: np.ndarray, of: np.ndarray, k: int, stream: int = 0) -> tuple
     return mix((total[at + k] - total[at]) * down[at], stream), at
 
 
-def byte_windows(block: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
+def byte_windows(block: Block, k: int, stream: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The same for runs of ``k`` bytes."""
-    return windows(_byte_codes(False)[block.data], block.bounds, k)
+    return windows(_byte_codes(False)[block.data], block.bounds, k, stream)
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:

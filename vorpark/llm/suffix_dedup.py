@@ -4,6 +4,10 @@ A string of ``LENGTH`` bytes is routed by its anchor: the smallest hash of the `
 grams in it. Equal strings have equal anchors. Neighbouring strings with one anchor travel as
 one stretch of text, and a count-min sketch of the anchors keeps back text that can't
 repeat. Each part then transforms the stretches of every bucket and merges the transforms.
+
+A frequent anchor, such as one at the edge of a passage that many documents share, would
+bring a stretch from each of them to one part. Its strings are routed one by one instead, by
+their own 128-bit hashes, and a bucket sends each distinct string once.
 """
 
 from __future__ import annotations
@@ -13,31 +17,42 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vorpark.llm import bwt
 from vorpark.llm.arrays import Block, blocks, byte_windows, run_starts, sliding_min
 from vorpark.llm.exchange import (
     ANSWER,
+    CELL_BITS,
     QUESTION,
     among,
+    answers,
+    at_most_twice,
     cells_of,
-    estimated_repeated,
     hashes_of,
     in_buckets,
     known_hashes,
+    pack_cells,
+    packed_rows,
     part_of,
-    sketch_of,
+    repeated,
+    to_parts,
+    unpack_cells,
 )
 
 LENGTH = 100
 GRAM = 32
 WIDTH = LENGTH - GRAM + 1
 MERGE_BYTES = 1 << 17
+#: An anchor is frequent if it stands so often in one bucket, or in so many buckets.
+FREQUENT = 100
 
 STRETCHES = "part int, bucket int, doc_id long, row int, start long, strings long, anchor long, inner boolean, body binary"
 GONE = "bucket int, row int, start long, strings long"
 _LAST = 2**63 - 1
+_IS_FREQUENT = np.uint64(1 << 63)
+_STRING = np.dtype([("hash", "<u8"), ("check", "<u8"), ("doc_id", "<i8"), ("start", "<i8"), ("row", "<i4")])
 
 
 def _anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,19 +70,59 @@ def _anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return at, own, chosen, grams[chosen]
 
 
+def _standing(cells: np.ndarray, times: int) -> np.ndarray:
+    """Distinct values that stand ``times`` times or more in a sorted array."""
+    return np.unique(cells[times - 1 :][cells[times - 1 :] == cells[: 1 - times]])
+
+
+def _sketch(anchors: np.ndarray, bucket: int, parts: int) -> pa.Table:
+    """A bucket's count-min sketch, one row for each part: cells once, twice, or three times if frequent."""
+    cells = np.sort(cells_of(anchors, parts))
+    cells = np.sort(np.concatenate([at_most_twice(cells), _standing(cells, FREQUENT)]))
+    return to_parts(bucket, cells & np.uint64((1 << CELL_BITS) - 1), part_of(cells, parts), parts, pack_cells)
+
+
+def _estimated(sketches: pa.Table) -> pa.Table:
+    """Merge one part's sketches; tell each bucket which of its cells are repeated, and which are frequent."""
+    rows = list(packed_rows(sketches, unpack_cells))
+    every = np.sort(np.concatenate([cells for _, cells in rows]))
+    twice = repeated(every)
+    frequent = np.unique(np.concatenate([_standing(every, FREQUENT), *(_standing(cells, 3) for _, cells in rows)]))
+    part = np.uint64(sketches["part"][0].as_py() << CELL_BITS)
+
+    def answer(cells: np.ndarray) -> bytes:
+        cells = np.unique(cells[among(cells, twice)])
+        return np.where(among(cells, frequent), cells | part | _IS_FREQUENT, cells | part).tobytes()
+
+    return answers((bucket, answer(cells)) for bucket, cells in rows)
+
+
 def _in_order(docs: pa.Table) -> pa.Table:
     return docs.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _stretches(docs: pa.Table, known: np.ndarray, parts: int) -> Iterator[tuple]:
-    """``row, start, strings, anchor, inner, body`` of stretches whose anchor may be repeated."""
+def _stretches(docs: pa.Table, known: np.ndarray, parts: int, single: list[np.ndarray]) -> Iterator[tuple]:
+    """``row, start, strings, anchor, inner, body`` of stretches whose anchor may be repeated.
+
+    Strings of frequent anchors are added to ``single`` instead, in corpus order.
+    """
+    known, frequent = known[known < _IS_FREQUENT], known[known >= _IS_FREQUENT] ^ _IS_FREQUENT
+    ids = pc.fill_null(docs["doc_id"], _LAST).to_numpy()
     for block in blocks(docs["text"]):
         at, own, chosen, grams = _anchors(block)
         if not len(at):
             continue
         first = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1] + 1) | (own[1:] != own[:-1])]))
         count = np.diff(np.append(first, len(at)))
-        maybe = among(cells_of(own[first], parts), known)
+        cells = cells_of(own[first], parts)
+        maybe, alone = among(cells, known), np.repeat(among(cells, frequent), count)
+        if alone.any():
+            strings = np.empty(np.count_nonzero(alone), _STRING)
+            row = np.searchsorted(block.bounds, at[alone], "right") - 1
+            strings["hash"], strings["check"] = (byte_windows(block, LENGTH, stream)[0][alone] for stream in (0, 1))
+            strings["row"], strings["start"] = block.first + row, at[alone] - block.bounds[row]
+            strings["doc_id"] = ids[strings["row"]]
+            single.append(strings)
         start, count, anchor = at[first[maybe]], count[maybe], own[first[maybe]]
         twice = np.concatenate([[0], np.cumsum((grams[1:] == grams[:-1]) & (np.diff(chosen) <= WIDTH)), [0]])
         low, high = np.searchsorted(chosen, start), np.searchsorted(chosen, start + count + WIDTH - 1)
@@ -78,6 +133,33 @@ def _stretches(docs: pa.Table, known: np.ndarray, parts: int) -> Iterator[tuple]
             yield block.first + r, s - int(block.bounds[r]), n, a, i, data[s : s + n + LENGTH - 1]
 
 
+def _copies(strings: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Places of the strings that equal the one before them in ``order``."""
+    same = np.ones(max(len(order) - 1, 0), bool)
+    for name in ("hash", "check"):
+        own = strings[name][order]
+        same &= own[1:] == own[:-1]
+    return order[1:][same]
+
+
+def _first_strings(strings: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, int, int]]]:
+    """The first copy of each of a bucket's strings; ``row, start, strings`` of runs of the others."""
+    later = np.sort(_copies(strings, np.lexsort((strings["check"], strings["hash"]))))
+    row, start = strings["row"][later], strings["start"][later]
+    cut = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)])[: len(row)])
+    runs = zip(row[cut].tolist(), start[cut].tolist(), np.diff(np.append(cut, len(row))).tolist(), strict=True)
+    return np.delete(strings, later), runs
+
+
+def _later_single(rows: list[dict]) -> list[np.ndarray]:
+    """``bucket, row, start, strings`` of single strings that another bucket has earlier."""
+    packed = [np.frombuffer(x["body"], _STRING) for x in rows]
+    strings = np.concatenate([np.empty(0, _STRING), *packed])
+    bucket = np.repeat(np.array([x["bucket"] for x in rows], np.int32), [len(x) for x in packed])
+    later = _copies(strings, np.lexsort((bucket, strings["doc_id"], strings["check"], strings["hash"])))
+    return [bucket[later], strings["row"][later], strings["start"][later], np.ones(len(later), np.int64)]
+
+
 def _later_strings(rows: list[dict], chosen: list[int]) -> Iterator[tuple]:
     """Merge the transforms of the shards' stretches; all but the earliest string of an interval go."""
     shards: dict[int, list[int]] = {}
@@ -108,6 +190,8 @@ def _later_strings(rows: list[dict], chosen: list[int]) -> Iterator[tuple]:
 def _repeated_strings(stretches: pa.Table) -> pa.Table:
     """Strings of one part that stand earlier, as runs. Anchors share no strings, so a few are merged at a time."""
     rows = stretches.to_pylist()
+    single = _later_single([x for x in rows if not x["strings"]])
+    rows = [x for x in rows if x["strings"]]
     gone = [(x["bucket"], x["row"], x["start"], x["strings"]) for x in rows if x["body"] is None]
     rows = [x for x in rows if x["body"] is not None]
     rows.sort(key=lambda x: (_LAST if x["doc_id"] is None else x["doc_id"], x["bucket"], x["row"], x["start"]))
@@ -129,7 +213,8 @@ def _repeated_strings(stretches: pa.Table) -> pa.Table:
     if waiting:
         gone.extend(_later_strings(rows, waiting))
     kinds = {"bucket": pa.int32(), "row": pa.int32(), "start": pa.int64(), "strings": pa.int64()}
-    return pa.table({name: pa.array([x[i] for x in gone], kind) for i, (name, kind) in enumerate(kinds.items())})
+    found = pa.table({name: pa.array([x[i] for x in gone], kind) for i, (name, kind) in enumerate(kinds.items())})
+    return pa.concat_tables([found, pa.table(dict(zip(kinds, single, strict=True)))])
 
 
 def _kept(docs: pa.Table, gone: pa.Table) -> pa.Table:
@@ -167,24 +252,30 @@ def drop_earlier_strings(docs: DataFrame) -> DataFrame:
     docs = docs.groupBy("bucket")
 
     def sketch(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
-        return sketch_of(hashes_of(own["text"], lambda block: _anchors(block)[3]), key[0].as_py(), parts)
+        return _sketch(hashes_of(own["text"], lambda block: _anchors(block)[3]), key[0].as_py(), parts)
 
     def stretches(key: tuple[pa.Scalar, ...], own: pa.Table, estimated: pa.Table) -> pa.Table:
-        own, bucket, seen, rows = _in_order(own), key[0].as_py(), set(), []
+        own, bucket, seen, rows, single = _in_order(own), key[0].as_py(), set(), [], []
         ids = own["doc_id"].to_pylist()
-        for row, start, strings, anchor, inner, body in _stretches(own, known_hashes(estimated), parts):
+        for row, start, strings, anchor, inner, body in _stretches(own, known_hashes(estimated), parts, single):
             if body in seen:  # the first copy stands earlier and answers for all parts
                 rows.append((bucket, bucket, ids[row], row, start, strings, anchor, inner, None))
             else:
                 seen.add(body)
                 part = int(part_of(np.array([anchor]).view(np.uint64), parts)[0])
                 rows.append((part, bucket, ids[row], row, start, strings, anchor, inner, body))
+        if single:
+            strings, runs = _first_strings(np.concatenate(single))
+            rows.extend((bucket, bucket, None, row, start, n, 0, False, None) for row, start, n in runs)
+            part = part_of(strings["hash"], parts)
+            packed = ((p, strings[part == p].tobytes()) for p in np.unique(part).tolist())
+            rows.extend((p, bucket, None, 0, 0, 0, 0, False, body) for p, body in packed)
         whole = pa.int64()
         kinds = [pa.int32(), pa.int32(), whole, pa.int32(), whole, whole, whole, pa.bool_(), pa.binary()]
         names = [x.split()[0] for x in STRETCHES.split(", ")]
         return pa.table({n: pa.array([x[i] for x in rows], k) for i, (n, k) in enumerate(zip(names, kinds, strict=True))})
 
-    estimated = docs.applyInArrow(sketch, QUESTION).groupBy("part").applyInArrow(estimated_repeated, ANSWER)
+    estimated = docs.applyInArrow(sketch, QUESTION).groupBy("part").applyInArrow(_estimated, ANSWER)
     found = docs.cogroup(estimated.groupBy("bucket")).applyInArrow(stretches, STRETCHES)
     gone = found.groupBy("part").applyInArrow(_repeated_strings, GONE)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
