@@ -142,3 +142,24 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/vorpark-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Versions:
+    """A table rewritten step by step: each version is stored, and the one before it is removed.
+
+    A computation that rewrites all its rows many times then needs room for two versions only.
+    """
+
+    def __init__(self):
+        self._path = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write the next version, which may read the last one, and return it as read back."""
+        spark = df.sparkSession
+        path = f"{checkpoint_dir(spark).rstrip('/')}/vorpark-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        if self._path is not None:
+            old, fs = _fs(spark, self._path)
+            fs.delete(old, True)
+        self._path = path
+        return spark.read.parquet(path)
