@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from vorpark.operators import history
+from vorpark.sources.tables import Tables
 
 D = dt.date(2024, 1, 30)
 NAMES = {("m", 1): "d1", ("m", 5): "d5", ("m", 10): "d10"}
@@ -23,10 +24,28 @@ EXPECTED = {"A": (2.0, -3.0, 0.0), "B": (7.0, 7.0, 0.0), "C": (-4.0, 0.0, 0.0),
             "D": (None, None, 0.0), "E": (0.0, 0.0, 0.0)}
 
 
+def deltas_as_of(h, d, everyone=True):
+    dates = history.compared_dates(d, (1, 5, 10))
+    on_others = h.where(~h.projection_date.isin(*dates) & (h.projection_date <= d)).select("player")
+    out = history.deltas_as_of(h, lambda: on_others, "player", ["m"], (1, 5, 10), d, NAMES, everyone=everyone)
+    return {r["player"]: (r["d1"], r["d5"], r["d10"]) for r in out.collect()}
+
+
 def test_guarded_deltas_as_of(spark):
-    out = history.deltas_as_of(hist(spark, ROWS), "player", ["m"], (1, 5, 10), D, NAMES)
-    got = {r["player"]: (r["d1"], r["d5"], r["d10"]) for r in out.collect()}
-    assert got == EXPECTED
+    assert deltas_as_of(hist(spark, ROWS), D) == EXPECTED
+    assert deltas_as_of(hist(spark, ROWS), D, everyone=False) == EXPECTED
+    only_elsewhere = hist(spark, [*ROWS, ("F", 28, 1.0)])
+    assert deltas_as_of(only_elsewhere, D) == EXPECTED | {"F": (0.0, 0.0, 0.0)}
+    assert deltas_as_of(only_elsewhere, D, everyone=False) == EXPECTED
+
+
+def test_other_dates_are_not_read_without_a_null_sum(spark):
+    def unread():
+        raise AssertionError("read")
+
+    rows = hist(spark, [r for r in ROWS if r[2] is not None])
+    out = history.deltas_as_of(rows, unread, "player", ["m"], (1, 5, 10), D, NAMES)
+    assert out.count() == 3
 
 
 def test_deltas_by_date_agree_with_as_of(spark):
@@ -38,34 +57,36 @@ def test_deltas_by_date_agree_with_as_of(spark):
     assert got == present
     for day in (25, 28, 29):
         d = dt.date(2024, 1, day)
-        a = history.deltas_as_of(h, "player", ["m"], (1, 5, 10), d, NAMES)
         on_day = {p for p, dd, _ in ROWS if dd == day}
-        want = {r["player"]: (r["d1"], r["d5"], r["d10"]) for r in a.collect() if r["player"] in on_day}
+        want = {p: v for p, v in deltas_as_of(h, d).items() if p in on_day}
         have = {r["player"]: (r["d1"], r["d5"], r["d10"])
                 for r in by_date.where(by_date.valuation_date == d).collect()}
         assert have == want
 
 
+def stored(spark, root):
+    """Published snapshot rows as ``(player, m, day)``."""
+    return sorted((r["player"], r["m"], r["projection_date"].day) for r in Tables(spark, root).snapshots("h").collect())
+
+
 def test_upsert_replaces_keys_of_the_day_only(spark, scratch):
-    path = f"{scratch}/history"
-    schema = "player string, m double"
-    day1 = spark.createDataFrame([("A", 5.0)], schema)
-    history.upsert_snapshot(spark, path, day1, ["player"], dt.date(2024, 1, 29))
-    run1 = spark.createDataFrame([("A", 1.0), ("B", 2.0)], schema)
-    history.upsert_snapshot(spark, path, run1, ["player"], D)
-    run2 = spark.createDataFrame([("A", 3.0)], schema)
-    history.upsert_snapshot(spark, path, run2, ["player"], D)
-    history.upsert_snapshot(spark, path, run2, ["player"], D)
-    got = sorted((r["player"], r["m"], r["projection_date"].day)
-                 for r in spark.read.parquet(path).collect())
-    assert got == [("A", 3.0, 30), ("A", 5.0, 29), ("B", 2.0, 30)]
-
-
-def test_a_shorter_rerun_replaces_the_whole_snapshot(spark, scratch):
-    path, first, second = f"{scratch}/history", dt.date(2026, 11, 30), dt.date(2026, 12, 1)
-    players = spark.createDataFrame([("Ana", 1.0), ("Bo", 2.0)], "player string, score double")
-    for day in (first, second):
-        history.replace_snapshot(players, path, day)
-    history.replace_snapshot(players.where("player = 'Bo'"), path, second)
-    got = sorted((r["projection_date"], r["player"]) for r in spark.read.parquet(path).collect())
-    assert got == [(first, "Ana"), (first, "Bo"), (second, "Bo")]
+    tables = Tables(spark, scratch)
+    runs = [([("A", 5.0)], 29), ([("A", 1.0), ("B", 2.0)], 30), ([("A", 3.0)], 30), ([("A", 3.0)], 30)]
+    for rows, day in runs:
+        new = spark.createDataFrame(rows, "player string, m double")
+        history.upsert_snapshot(tables, "h", new, ["player"], dt.date(2024, 1, day))
+        tables.publish()
+    assert stored(spark, scratch) == [("A", 3.0, 30), ("A", 5.0, 29), ("B", 2.0, 30)]
+
+
+def test_a_rerun_replaces_the_whole_snapshot_even_without_players(spark, scratch):
+    tables = Tables(spark, scratch)
+    players = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "player string, m double")
+    for day in (29, 30):
+        history.replace_snapshot(tables, "h", players, dt.date(2024, 1, day))
+    history.replace_snapshot(tables, "h", players.where("player = 'B'"), D)
+    tables.publish()
+    assert stored(spark, scratch) == [("A", 1.0, 29), ("B", 2.0, 29), ("B", 2.0, 30)]
+    history.replace_snapshot(tables, "h", players.limit(0), D)
+    tables.publish()
+    assert stored(spark, scratch) == [("A", 1.0, 29), ("B", 2.0, 29)]

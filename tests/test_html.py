@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
+from tests import html_reference
 from vorpark.sources import feeds
 from vorpark.sources.html import parse_first_table
 
@@ -49,9 +53,9 @@ def test_nested_table_text_stays_in_cell():
     assert rows == [["xin", "y"]]
 
 
-def test_spark_parse_keeps_keys_and_drops_copies(spark):
+def test_spark_parse_keeps_keys(spark):
     pages = spark.createDataFrame(
-        [(1, "qb", TWO_LEVEL), (1, "qb", TWO_LEVEL), (2, "qb", "<p>down</p>"), (3, "qb", None)],
+        [(1, "qb", TWO_LEVEL), (2, "qb", "<p>down</p>"), (3, "qb", None)],
         "page_id bigint, endpoint string, html string")
     parsed = feeds.parse_pages(pages, keep=("endpoint",))
     got = {r["page_id"]: (r["has_table"], len(r["rows"] or [])) for r in parsed.collect()}
@@ -61,21 +65,34 @@ def test_spark_parse_keeps_keys_and_drops_copies(spark):
     assert [r["row_idx"] for r in rows.orderBy("row_idx").collect()] == [0, 1, 2]
 
 
-def test_a_page_copied_into_every_partition_is_parsed_once(spark):
+def feed_of(rows, spark):
+    return spark.createDataFrame(rows, "page_id bigint, endpoint string, run_date date, page_no int, "
+                                       "attempt int, fetched_at timestamp, status int, html string")
+
+
+def test_a_page_copied_into_every_partition_counts_once(spark):
     # One page re-delivered 400 times beside 40 single pages, spread over 16 partitions.
     page = "<table><thead><tr><th>Player</th></tr></thead><tr><td>{}</td></tr><tr><td>x</td></tr></table>"
-    rows = [(7, page.format("hot"))] * 400 + [(100 + i, page.format(f"p{i}")) for i in range(40)]
-    pages = spark.createDataFrame(rows, "page_id bigint, html string").repartition(16)
-    parsed = feeds.parse_pages(pages)
-    got = {r["page_id"]: r["rows"] for r in parsed.collect()}
-    assert len(got) == 41
-    assert got[7] == [["hot"], ["x"]]
-    assert got[139] == [["p39"], ["x"]]
+    d, t = dt.date(2026, 12, 1), dt.datetime(2026, 12, 1, 21, 0)
+    rows = [(7, "pg", d, 1, 1, t, 200, page.format("hot"))] * 400
+    rows += [(100 + i, "pg", d, 2 + i, 1, t, 200, page.format(f"p{i}")) for i in range(40)]
+    feed = feed_of(rows, spark).repartition(16)
+    for parsed in (feeds.all_table_pages(feed), feeds.current_parsed_pages(feed)):
+        got = [(r["page_id"], r["rows"]) for r in parsed.collect()]
+        assert len(got) == 41
+        assert dict(got)[7] == [["hot"], ["x"]] and dict(got)[139] == [["p39"], ["x"]]
 
 
-def test_current_page_is_latest_successful_fetch(spark):
-    import datetime as dt
+def test_no_html_is_shuffled(spark, sf0001):
+    feed = spark.read.parquet(f"{sf0001}/feed_pages.parquet")
+    for parsed in (feeds.all_table_pages(feed), feeds.current_parsed_pages(feed)):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString().split("\n")
+        parse = next(i for i, line in enumerate(plan) if "MapInPandas" in line)
+        assert any("Aggregate" in line for line in plan[:parse])
+        assert not any("Aggregate" in line or "Join" in line for line in plan[parse:])
+
 
+def test_current_page_is_latest_successful_fetch(spark):
     t0 = dt.datetime(2026, 12, 1, 21, 0)
     page = "<table><thead><tr><th>Player</th></tr></thead><tbody><tr><td>{}</td></tr></tbody></table>"
     rows = [
@@ -85,8 +102,7 @@ def test_current_page_is_latest_successful_fetch(spark):
         (4, "pg", dt.date(2026, 12, 1), 2, 1, t0, 200, page.format("tie-low")),
         (5, "pg", dt.date(2026, 12, 1), 2, 1, t0, 200, page.format("tie-high")),
     ]
-    fp = spark.createDataFrame(rows, "page_id bigint, endpoint string, run_date date, page_no int, "
-                                     "attempt int, fetched_at timestamp, status int, html string")
+    fp = feed_of(rows, spark)
     got = sorted((r["page_no"], r["cells"][0]) for r in feeds.current_page_rows(fp).collect())
     assert got == [(1, "rerun"), (2, "tie-high")]
 
@@ -107,26 +123,46 @@ TRICKY = [
     "<p>no</p><tablet></tablet><table><tr><td><script>if (a<b) {}</script>s</td></tr></table>",
     "<table><tbody><tr><td>open",
     "<table><thead><tr><th>A</th></tr></thead><tbody><tr><td>1</td><td>extra</td></tr></tbody></table>",
+    "<!-- <table><tr><td>old</td></tr></table> --><table><tr><td>new</td></tr></table>",
+    "<script>var t = '<table><tr><td>old</td></tr></table>';</script><table><tr><td>new</td></tr></table>",
+    "<div title='<table><tr><td>old</td></tr></table>'></div><table><tr><td>new</td></tr></table>",
+    "<table><tr><td data-colspan='3' colspan=2>a</td><td title='colspan=4'>b</td><td COLSPAN = '2'>c</td></tr></table>",
+    "<table><tr><td title=it's>a &amp;amp; b</td></tr></table>",
+    "</table><table><tr><td>after a stray end</td></tr></table>",
+    "<!-- only a comment: <table><tr><td>x</td></tr></table> -->",
 ]
 
 
 def test_tokenizer_agrees_with_reference_parser():
-    from vorpark.sources.html import parse_first_table_reference
-
     for page in TRICKY + [TWO_LEVEL]:
-        assert parse_first_table(page) == parse_first_table_reference(page), page
+        assert parse_first_table(page) == html_reference.parse_first_table(page), page
+
+
+def test_tables_that_are_none_do_not_count():
+    for page in TRICKY[6:9]:
+        assert parse_first_table(page)[1] == [["new"]]
+    assert parse_first_table(TRICKY[9])[1] == [["a", "a", "b", "c", "c"]]
+    assert parse_first_table(TRICKY[-1]) is None
+
+
+def test_tokenizer_agrees_on_random_markup():
+    pieces = ["<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "<th colspan=2>", "<thead>", "</thead>", "<tbody>",
+              "</tbody>", "<tfoot>", "<!-- <td>x -->", "<script>a < b</script>", "<b title=\"</td>\">", "</b>", "text", " &lt; ", "\n",
+              "<br/>", "<TD class='a b'>", "<!doctype html>"]
+    rng = random.Random(1)
+    for _ in range(3000):
+        page = "".join(rng.choices(pieces, k=rng.randint(1, 40)))
+        assert parse_first_table(page) == html_reference.parse_first_table(page), page
 
 
 def test_tokenizer_agrees_on_stored_pages(data_dir):
     import duckdb
 
-    from vorpark.sources.html import parse_first_table_reference
-
     for scale in ("sf0.001", "odd"):
         rows = duckdb.sql(
             f"SELECT html FROM '{data_dir / scale}/feed_pages.parquet' WHERE html IS NOT NULL").fetchall()
         for (page,) in rows:
-            assert parse_first_table(page) == parse_first_table_reference(page)
+            assert parse_first_table(page) == html_reference.parse_first_table(page)
 
 
 def test_capital_dotted_i_before_and_in_the_table():

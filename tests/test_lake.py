@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+
+import pytest
 
 from vorpark.sources import lake
 
@@ -50,7 +53,7 @@ def test_landing_a_date_again_replaces_only_that_date(spark, scratch):
 
 
 def test_repeated_and_reserved_names_keep_their_own_cells(spark, scratch):
-    names = ["Player", "PTS", "pts", "PTS", "endpoint", "_columns"]
+    names = ["Player", "PTS", "pts", "PTS", "endpoint", "version"]
     cells = ["Ana", "1", "2", "3", "x", "y"]
     lake.land(spark.createDataFrame([("pg", D1, 1, 0, names, cells)], SCHEMA), f"{scratch}/landing")
     row = lake.read_landing(spark, f"{scratch}/landing").first()
@@ -70,3 +73,37 @@ def test_a_covered_date_without_rows_ends_empty(spark, scratch):
     lake.land(rows, root)
     lake.land(rows.limit(0), root, covered=rows.where(rows.run_date == D2))
     assert [r["load_date"] for r in lake.read_landing(spark, root).collect()] == [D1]
+
+
+def test_files_have_the_columns_of_their_own_pages(spark, scratch):
+    rows = [("pg", D1, 1, 0, ["Player", "PTS"], ["Ana", "1"]), ("qb", D1, 1, 0, ["Player", "YDS"], ["Bo", "2"])]
+    lake.land(spark.createDataFrame(rows, SCHEMA), scratch)
+    for endpoint, header in (("pg", "page_no,row_idx,Player,PTS"), ("qb", "page_no,row_idx,Player,YDS")):
+        (file,) = Path(scratch).glob(f"endpoint={endpoint}/load_date={D1}/**/*.csv")
+        assert file.read_text().splitlines()[0] == header
+
+
+def test_a_landing_that_fails_part_way_changes_nothing(spark, scratch, monkeypatch):
+    lake.land(spark.createDataFrame([("pg", D1, 1, 0, ["A"], ["old"])], SCHEMA), scratch)
+    write = lake._write_layout
+    written = []
+
+    def write_once(*args):
+        if written:
+            raise OSError("no space")
+        written.append(write(*args))
+
+    monkeypatch.setattr(lake, "_write_layout", write_once)
+    new = [("pg", D1, 1, 0, ["A"], ["new"]), ("pg", D1, 2, 0, ["B"], ["new"])]
+    with pytest.raises(OSError, match="no space"):
+        lake.land(spark.createDataFrame(new, SCHEMA), scratch)
+    assert [r["cells"] for r in lake.read_landing(spark, scratch).collect()] == [["old"]]
+
+
+def test_reading_one_date_is_one_scan_without_a_join(spark, scratch):
+    rows = [("pg", d, 1, 0, ["A", "B"], ["a", "b"]) for d in (D1, D2)]
+    lake.land(spark.createDataFrame(rows, SCHEMA), scratch)
+    back = lake.read_landing(spark, scratch, load_date=D2)
+    assert all(str(D2) in file for file in back.inputFiles())
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "Join" not in plan and "Exchange" not in plan

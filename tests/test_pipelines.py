@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from vorpark.plans import basketball, daily, football
+from vorpark.plans import basketball, daily, football, leagues
 from vorpark.session import read_table
+from vorpark.sources import feeds
+from vorpark.sources.tables import Tables
 from vorpark.streaming import pages as page_stream
 from vorpark.streaming import rankings as ranking_stream
 
@@ -20,53 +22,88 @@ def same_rows(a, b):
     assert b.exceptAll(a).count() == 0
 
 
+def everything(spark, root):
+    """All published tables with their rows."""
+    tables = Tables(spark, root)
+    read = {name: tables.snapshots(name) if "dates" in entry else tables.read(name)
+            for name, entry in tables.entries.items()}
+    return {name: sorted(map(repr, df.collect())) for name, df in read.items()}
+
+
 def test_basketball_daily_equals_valuations_and_rerun_is_idempotent(spark, sf0001, scratch):
-    fp = read_table(spark, sf0001, "feed_pages")
-    reg = read_table(spark, sf0001, "field_registry")
-    dates = daily.run_dates(fp)
-    d, prev = dates[-1], dates[-2]
-    daily.basketball_backfill(spark, fp, daily.history_path(scratch, "basketball"), prev)
-    first = daily.basketball_daily_run(spark, fp, reg, scratch, d).collect()
-    hist_after_first = spark.read.parquet(daily.history_path(scratch, "basketball")).collect()
-    again = daily.basketball_daily_run(spark, fp, reg, scratch, d)
-    same_rows(again, basketball.basketball_valuations(spark, sf0001))
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
-    hist_after_again = spark.read.parquet(daily.history_path(scratch, "basketball")).collect()
-    assert sorted(map(tuple, hist_after_again)) == sorted(map(tuple, hist_after_first))
-    checks = spark.read.parquet(f"{scratch}/checks/source_checks").where(F.col("run_date") == d)
-    assert checks.where(F.col("check") == "non_empty").count() == 13
+    out = daily.basketball_daily(spark, sf0001, root=scratch)
+    same_rows(out, basketball.basketball_valuations(spark, sf0001))
+    first = everything(spark, scratch)
+    assert {"staging/season_stats", "models/basketball_players", "models/basketball_benchmarks"} <= set(first)
+    assert sum("non_empty" in row for row in first["checks/source_checks"]) == 13
+    fp, reg = (read_table(spark, sf0001, name) for name in ("feed_pages", "field_registry"))
+    daily.basketball_daily_run(spark, fp, reg, scratch, daily.run_dates(fp)[-1])
+    assert everything(spark, scratch) == first
 
 
 def test_football_daily_equals_valuations(spark, sf0001, scratch):
-    rf = read_table(spark, sf0001, "ranking_feed")
+    same_rows(daily.football_daily(spark, sf0001, root=scratch), football.football_valuations(spark, sf0001))
+    same_rows(Tables(spark, scratch).read("staging/roster"), leagues.roster_flatten(spark, sf0001))
+    same_rows(Tables(spark, scratch).read("models/football_teams"), leagues.football_teams(spark, sf0001))
+
+
+def test_a_daily_run_that_fails_keeps_all_tables(spark, sf0001, scratch, monkeypatch):
+    rf, fp, docs, reg = (read_table(spark, sf0001, name)
+                         for name in ("ranking_feed", "feed_pages", "league_docs", "field_registry"))
     dates = daily.run_dates(rf)
-    daily.football_backfill(spark, rf, daily.history_path(scratch, "football"), dates[-2])
-    out = daily.football_daily_run(
-        spark, rf, read_table(spark, sf0001, "feed_pages"), read_table(spark, sf0001, "league_docs"),
-        read_table(spark, sf0001, "field_registry"), scratch, dates[-1])
-    same_rows(out, football.football_valuations(spark, sf0001))
-    assert spark.read.parquet(f"{scratch}/staging/roster").count() > 0
-    assert spark.read.parquet(f"{scratch}/models/football_teams").count() > 0
+    daily.football_daily_run(spark, rf, fp, docs, reg, scratch, dates[-2])
+    before = everything(spark, scratch)
+
+    def fail(*args):
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(daily.fb, "build_valuations", fail)
+    with pytest.raises(RuntimeError, match="lost"):
+        daily.football_daily_run(spark, rf, fp, docs, reg, scratch, dates[-1])
+    assert everything(spark, scratch) == before
+
+
+def test_feeds_that_vanish_change_nothing(spark, sf0001, scratch):
+    rf, fp, docs, reg = (read_table(spark, sf0001, name)
+                         for name in ("ranking_feed", "feed_pages", "league_docs", "field_registry"))
+    d = daily.run_dates(rf)[-1]
+    daily.football_daily_run(spark, rf, fp, docs, reg, scratch, d)
+    before = everything(spark, scratch)
+    with pytest.raises(ValueError, match="league rosters"):
+        daily.football_daily_run(spark, rf, fp, docs.limit(0), reg, scratch, d)
+    with pytest.raises(ValueError, match="rankings"):
+        daily.football_daily_run(spark, rf.limit(0), fp, docs, reg, scratch, d)
+    with pytest.raises(ValueError, match="no basketball rows"):
+        daily.basketball_daily_run(spark, fp.limit(0), reg, scratch, d)
+    assert everything(spark, scratch) == before
 
 
 def test_backfill_resumes_after_interruption(spark, sf0001, scratch):
     fp = read_table(spark, sf0001, "feed_pages")
     d = daily.run_dates(fp)[-1]
-    path = daily.history_path(scratch, "basketball")
-    daily.basketball_backfill(spark, fp, path, d, stop_after=3)
-    assert len(daily.committed(spark, path)) == 3
-    out = daily.basketball_backfill(spark, fp, path, d)
+    daily.basketball_backfill(spark, fp, scratch, d, stop_after=3)
+    assert len(Tables(spark, scratch).snapshot_dates(daily.BASKETBALL_HISTORY)) == 3
+    out = daily.basketball_backfill(spark, fp, scratch, d)
     same_rows(out, basketball.basketball_history(spark, sf0001))
 
 
-def test_backfill_from_a_stored_date(spark, sf0001, scratch):
-    rf = read_table(spark, sf0001, "ranking_feed")
-    dates = daily.run_dates(rf)
-    path = daily.history_path(scratch, "football")
-    seeded = football.history_rows(football.players_from_feed(rf, up_to=dates[4]))
-    seeded.write.partitionBy("projection_date").parquet(path)
-    out = daily.football_backfill(spark, rf, path, dates[-1], last_stored=dates[4])
-    same_rows(out, football.football_history(spark, sf0001))
+def test_backfill_writes_dates_after_the_last_stored_and_changed_ones(spark, sf0001, scratch):
+    fp = read_table(spark, sf0001, "feed_pages")
+    dates = daily.run_dates(fp)[:4]
+    retried = feeds.current_pages(fp.where((fp.run_date == dates[0]) & (fp.endpoint == "overall"))).first()["page_id"]
+    daily.basketball_backfill(spark, fp.where(fp.page_id != retried), scratch, dates[3])
+
+    def folders():
+        stored = Tables(spark, scratch).entries[daily.BASKETBALL_HISTORY]["dates"]
+        return [stored[d.isoformat()]["folder"] for d in dates]
+
+    before = folders()
+    out = daily.basketball_backfill(spark, fp, scratch, dates[3], last_stored=dates[2])
+    assert [old != new for old, new in zip(before, folders(), strict=True)] == [True, False, False, True]
+    same_rows(out, basketball.basketball_history(spark, sf0001, dates[3]))
+    before = folders()
+    daily.basketball_backfill(spark, fp, scratch, dates[3])
+    assert folders() == before
 
 
 def test_football_backfill_rebuilds_dates_with_late_batches(spark, sf0001, scratch):
@@ -74,13 +111,19 @@ def test_football_backfill_rebuilds_dates_with_late_batches(spark, sf0001, scrat
     late = rf.groupBy("endpoint", "run_date").agg(F.max("fetched_at").alias("t"))
     cutoff = late.agg(F.expr("percentile_approx(t, 0.5)")).first()[0]
     early = rf.where(F.col("fetched_at") <= F.lit(cutoff))
-    path = daily.history_path(scratch, "football")
-    d_early = daily.run_dates(early)[-1]
-    daily.football_backfill(spark, early, path, d_early)
-    out = daily.football_backfill(spark, rf, path, daily.run_dates(rf)[-1])
+    daily.football_backfill(spark, early, scratch, daily.run_dates(early)[-1])
+    out = daily.football_backfill(spark, rf, scratch, daily.run_dates(rf)[-1])
     same_rows(out, football.football_history(spark, sf0001))
 
 
+def test_same_day_reruns_keep_players_missing_from_later_runs(spark, sf0001):
+    merged, hist = daily.snapshot_upsert(spark, sf0001), football.football_history(spark, sf0001)
+    d = hist.agg({"projection_date": "max"}).first()[0]
+    same_rows(merged.where(merged.projection_date < d), hist.where(hist.projection_date < d))
+    today, current = (df.where(df.projection_date == d) for df in (merged, hist))
+    assert current.exceptAll(today).isEmpty()
+
+
 def split_into_files(spark, table, folder, order, pieces):
     """Write a table as several single parquet files, in arrival order, to feed a stream."""
     import glob
@@ -133,3 +176,14 @@ def test_ranking_stream_matches_history(spark, sf0001, scratch):
                          file_glob="arrival-*.parquet").awaitTermination()
     d = daily.run_dates(rf)[-1]
     same_rows(ranking_stream.history_up_to(spark, root, d), football.football_history(spark, sf0001))
+
+
+def test_a_later_batch_without_owned_players_empties_its_date(spark, sf0001, scratch):
+    rf = read_table(spark, sf0001, "ranking_feed")
+    d = daily.run_dates(rf)[0]
+    first = rf.where(F.col("run_date") == F.lit(d))
+    ranking_stream.apply_batch(spark, first, f"{scratch}/store", scratch)
+    assert not ranking_stream.history_up_to(spark, scratch, d).isEmpty()
+    later = first.withColumns({"fetched_at": F.col("fetched_at") + F.expr("interval 9 days"), "player_owned_avg": F.lit(1.0)})
+    ranking_stream.apply_batch(spark, later, f"{scratch}/store", scratch)
+    assert ranking_stream.history_up_to(spark, scratch, d).isEmpty()

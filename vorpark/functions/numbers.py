@@ -34,13 +34,6 @@ def parse_integer(col) -> Column:
     return F.when(whole, d.cast("int"))
 
 
-def is_readable(col, data_type: str) -> Column:
-    """Whether a non-null text can be read as ``data_type`` ('float' or 'integer')."""
-    if data_type == "integer":
-        return parse_integer(col).isNotNull()
-    return parse_decimal(col).isNotNull()
-
-
 def parse_trimmed_number(col) -> Column:
     """Text read as a number with surrounding white space ignored; other text -> null."""
     t = F.regexp_replace(_c(col), r"^\s+|\s+$", "")

@@ -14,12 +14,15 @@ today's whole value.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vorpark.session import materialize, path_exists
+from vorpark.session import materialize
+from vorpark.sources.tables import Tables
 
 
 def stamp(df: DataFrame, as_of: dt.date, date_col: str = "projection_date") -> DataFrame:
@@ -27,93 +30,78 @@ def stamp(df: DataFrame, as_of: dt.date, date_col: str = "projection_date") -> D
     return df.withColumn(date_col, F.lit(as_of).cast("date"))
 
 
-def read_history(spark, path: str, schema=None) -> DataFrame | None:
-    """The stored history at ``path``, or None when nothing was stored yet."""
-    if not path_exists(spark, path):
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def upsert_snapshot(tables: Tables, name: str, new_rows: DataFrame, keys: Sequence[str], as_of: dt.date,
+                    made_from: str = "", date_col: str = "projection_date") -> None:
+    """Merge one run of a day into the snapshot table ``name``; the caller publishes it.
 
-
-def stored_dates(spark, path: str, date_col: str = "projection_date") -> list[dt.date]:
-    """Dates present in a stored history (answered from partition folders)."""
-    hist = read_history(spark, path)
-    if hist is None:
-        return []
-    return sorted(r[0] for r in hist.select(date_col).distinct().collect())
-
-
-def upsert_snapshot(spark, path: str, new_rows: DataFrame, keys: Sequence[str], as_of: dt.date,
-                    date_col: str = "projection_date") -> None:
-    """Merge one run of a day into the history stored at ``path``.
-
-    Stored rows dated ``as_of`` whose keys occur in ``new_rows`` are replaced
-    by the new rows; every other row is kept; exact duplicates appear once.
-    Only the ``as_of`` partition is rewritten. The merged rows are written to
-    the shared checkpoint folder first, since they are read from the partition
-    that is overwritten.
+    Stored rows dated ``as_of`` whose keys occur in ``new_rows`` are replaced by the new rows;
+    every other row is kept; exact duplicates appear once. Only that date is written.
     """
-    new = stamp(new_rows, as_of, date_col)
-    stored = read_history(spark, path, schema=new.schema)
-    if stored is not None:
-        today = stored.where(F.col(date_col) == F.lit(as_of))
-        kept = today.join(new.select(*keys).distinct(), list(keys), "left_anti")
-        merged = kept.unionByName(new)
-    else:
-        merged = new
-    merged = materialize(merged.distinct())
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+    merged = stamp(new_rows, as_of, date_col)
+    if name in tables:
+        today = tables.snapshots(name, dates=[as_of])
+        merged = today.join(merged.select(*keys).distinct(), list(keys), "left_anti").unionByName(merged)
+    tables.write_snapshots(name, merged.distinct(), {as_of: made_from}, date_col)
 
 
-def replace_snapshot(new_rows: DataFrame, path: str, as_of: dt.date, date_col: str = "projection_date") -> None:
-    """Store ``new_rows`` as the whole snapshot of ``as_of``: rows of an earlier run of that day go.
+def replace_snapshot(tables: Tables, name: str, new_rows: DataFrame, as_of: dt.date, made_from: str = "",
+                     date_col: str = "projection_date") -> None:
+    """Make ``new_rows`` the whole snapshot of ``as_of``: rows of an earlier run of that day go.
 
-    Other dates stay. ``new_rows`` must not be read from ``path``; without any rows, nothing is written.
+    Other dates stay. Without any rows the date ends with an empty snapshot.
     """
-    writer = stamp(new_rows.distinct(), as_of, date_col).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
+    tables.write_snapshots(name, stamp(new_rows.distinct(), as_of, date_col), {as_of: made_from}, date_col)
 
 
 def lag_dates(as_of: dt.date, lags: Sequence[int]) -> dict[int, dt.date]:
     return {k: as_of - dt.timedelta(days=k) for k in lags}
 
 
-def deltas_as_of(history: DataFrame, key: str, metrics: Sequence[str], lags: Sequence[int],
-                 as_of: dt.date, names: dict[tuple[str, int], str],
+def compared_dates(as_of: dt.date, lags: Sequence[int]) -> list[dt.date]:
+    """The dates whose rows ``deltas_as_of`` needs in full."""
+    return [as_of, *lag_dates(as_of, lags).values()]
+
+
+def deltas_as_of(compared: DataFrame, elsewhere: Callable[[], DataFrame], key: str, metrics: Sequence[str],
+                 lags: Sequence[int], as_of: dt.date, names: dict[tuple[str, int], str], everyone: bool = False,
                  date_col: str = "projection_date") -> DataFrame:
-    """Delta of every metric and lag for each key of the history up to ``as_of``.
+    """Delta of every metric and lag for each key that has rows on the compared dates.
 
-    One partial aggregate per key over the history dated up to ``as_of``:
-    the row count, and per compared date its row count and metric sums.
-    ``names[(metric, k)]`` names each output column. Which lag dates have any
-    row is read first (at most one value per lag).
+    ``compared`` holds the history's rows of ``compared_dates``. Whether a key has rows on any
+    other date up to ``as_of`` matters only where a date's sum is null; ``elsewhere`` gives
+    those keys and isn't called unless there is such a sum. With ``everyone``, keys that only
+    have rows elsewhere are returned too. ``names[(metric, k)]`` names each output column.
     """
-    hist = history.where(F.col(date_col) <= F.lit(as_of))
-    days = lag_dates(as_of, lags)
-    present = {
-        r[0] for r in hist.where(F.col(date_col).isin(*days.values()))
-        .select(date_col).distinct().collect()
-    }
-    compared = {0: as_of, **days}
+    days = {0: as_of, **lag_dates(as_of, lags)}
     aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, d in compared.items():
+    for i, d in days.items():
         on = F.col(date_col) == F.lit(d)
         aggs.append(F.count(F.when(on, F.lit(1))).alias(f"_n{i}"))
-        for m in metrics:
-            aggs.append(F.sum(F.when(on, F.col(m))).alias(f"_s{i}_{m}"))
-    per_key = hist.groupBy(key).agg(*aggs)
+        aggs += [F.sum(F.when(on, F.col(m))).alias(f"_s{i}_{m}") for m in metrics]
+    compared = compared.where(F.col(date_col).isin(*days.values()))
+    per_key = materialize(compared.groupBy(key).agg(*aggs))
+    held = per_key.agg(*[F.max(f"_n{i}").alias(f"_n{i}") for i in days]).first()
+    present = {i for i in days if held[f"_n{i}"]}
+
+    def only_here_and_null(i, m):
+        return (F.col("_n") == F.col(f"_n{i}")) & F.col(f"_s{i}_{m}").isNull()
+
+    doubtful = reduce(or_, [only_here_and_null(i, m) for i in days for m in metrics])
+    if everyone or not per_key.where(doubtful).isEmpty():
+        others = elsewhere().select(key).distinct().withColumn("_other", F.lit(True))
+        per_key = per_key.join(others, key, "full" if everyone else "left")
+        per_key = per_key.na.fill(0, [f"_n{i}" for i in days])
+    else:
+        per_key = per_key.withColumn("_other", F.lit(None).cast("boolean"))
 
     def s(i, m):
-        only_here_and_null = (F.col("_n") == F.col(f"_n{i}")) & F.col(f"_s{i}_{m}").isNull()
-        return F.when(~only_here_and_null, F.coalesce(F.col(f"_s{i}_{m}"), F.lit(0.0)))
+        missing = only_here_and_null(i, m) & F.col("_other").isNull()
+        return F.when(~F.coalesce(missing, F.lit(False)), F.coalesce(F.col(f"_s{i}_{m}"), F.lit(0.0)))
 
     cols = [F.col(key)]
     for m in metrics:
         for k in lags:
-            delta = (s(0, m) - s(k, m)) if days[k] in present else F.lit(0.0)
+            delta = (s(0, m) - s(k, m)) if k in present else F.lit(0.0)
             cols.append(delta.cast("double").alias(names[(m, k)]))
     return per_key.select(*cols)
 

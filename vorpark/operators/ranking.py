@@ -8,8 +8,8 @@ over rows, so a pool with many equal scores stays small. Replacement levels
 filter ``place <= max place`` so Spark plans a ``WindowGroupLimit`` that keeps
 only the top places of each pool in every map task before the shuffle; a pool
 holding most rows (such as ALL or FLEX) then costs a few rows per task.
-Full rank reports cut each pool's distinct values into ranges at approximate
-quantiles and rank the ranges separately, so no pool is sorted in one task.
+Full rank reports deal each pool's distinct values into ranges and rank the
+ranges separately, so no pool is sorted in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from itertools import chain
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vorpark.session import materialize
+
 
 def explode_pools(df: DataFrame, flags: Mapping[str, str | F.Column], always: str | None = None,
                   pool_col: str = "pool") -> DataFrame:
@@ -48,59 +50,37 @@ def distinct_places(df: DataFrame, group: Sequence[str], value: str, max_place:
     return ranked
 
 
-# Buckets each group's distinct values are cut into for a full dense rank.
-RANK_BUCKETS = 64
-
-
-def bucketed_places(df: DataFrame, group: Sequence[str], value: str,
-                    place_col: str = "place", buckets: int = RANK_BUCKETS) -> DataFrame:
+def all_places(df: DataFrame, group: Sequence[str], value: str, place_col: str = "place") -> DataFrame:
     """Every distinct value of each group with its exact dense place (1 = highest, null first).
 
-    A window over a whole group would sort all of its distinct values in one
-    task, however large the group. Instead each group's values are cut into
-    up to ``buckets`` ranges at approximate quantiles; each range is ranked
-    on its own, and a range's places start after the counts of the ranges
-    above it (a running sum over the small table of range sizes). The
-    quantiles only balance the work: places are exact for any cut.
+    A window over a whole group would sort all of its distinct values in one task. Instead they
+    are dealt into ranges of about equal size, high values first, and stored. Each range is
+    numbered on its own, behind the counts of the group's ranges before it. Only those counts, a
+    row for each group and range, are brought together by group.
     """
     group = list(group)
-    vals = df.select(*group, value).distinct()
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = vals.where(F.col(value).isNotNull()).groupBy(*group).agg(
-        F.array_distinct(F.percentile_approx(value, fractions)).alias("_cuts"))
-    if group:
-        cuts = cuts.select(*[F.col(c).alias(f"_c_{c}") for c in group], "_cuts")
-        cond = [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in group]
-        with_cuts = vals.join(cuts, cond, "left").drop(*[f"_c_{c}" for c in group])
-    else:
-        with_cuts = vals.withColumn("_cuts", cuts.select("_cuts").scalar())
-    # Higher values fall in lower buckets; null comes first of all.
-    bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter(F.coalesce(F.col("_cuts"), F.array()), lambda c: c >= F.col(value))))
-    cut = with_cuts.select(*group, value, bucket.alias("_bucket"))
-    sizes = cut.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*[F.col(c).alias(f"_o_{c}") for c in group],
-                           F.col("_bucket").alias("_o_bucket"),
+    order = F.col(value).desc_nulls_first()
+    ranges = df.select(*group, value).distinct().repartitionByRange(*group, order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranges.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.select(*[F.col(c).alias(f"_o_{c}") for c in [*group, "_range"]],
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    cond = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in group]
-    cond.append(F.col("_bucket") == F.col("_o_bucket"))
-    local = Window.partitionBy(*group, "_bucket").orderBy(F.col(value).desc_nulls_first())
-    ranked = cut.withColumn("_local", F.row_number().over(local))
-    placed = ranked.join(offsets, cond, "inner")
-    return placed.select(*group, value, (F.col("_offset") + F.col("_local")).alias(place_col))
+    numbered = ranges.withColumn("_own", F.row_number().over(Window.partitionBy(*group, "_range").orderBy(order)))
+    cond = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in [*group, "_range"]]
+    return numbered.join(counts, cond).select(*group, value, (F.col("_offset") + F.col("_own")).alias(place_col))
 
 
 def dense_rank_rows(df: DataFrame, group: Sequence[str], value: str,
                     rank_col: str = "rank") -> DataFrame:
     """Every row with the dense rank of its value in its group.
 
-    Places are computed on the distinct values (``bucketed_places``) and
+    Places are computed on the distinct values (``all_places``) and
     joined back on (group, value) with null-safe equality, so a null value
     gets place 1 and a null group is ranked as a group of its own.
     """
     keys = [*group, value]
-    places = bucketed_places(df, group, value, place_col="_place")
+    places = all_places(df, group, value, place_col="_place")
     places = places.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "_place")
     cond = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys]
     joined = df.join(places, cond, "inner")

@@ -8,11 +8,12 @@ season are the same plan with a different date filter on the page scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vorpark.functions.keys import BASKETBALL_ENDPOINTS, BASKETBALL_LISTS, POSITION_LISTS
+from vorpark.functions.keys import BASKETBALL_LISTS, POSITION_LISTS
 from vorpark.functions.scoring import BASKETBALL_SCORE_TERMS, value_over, weighted_score
 from vorpark.operators import history as hist_ops
 from vorpark.operators import matching, ranking, valuation
@@ -45,25 +46,13 @@ VALUATION_COLUMNS = (
 )
 
 
-# ---------------------------------------------------------------- inputs
-
-def page_rows(feed_pages: DataFrame, run_date=None, up_to=None) -> DataFrame:
-    """Current basketball page rows, optionally for one date or up to a date."""
-    pages = feeds.page_filter(feed_pages, BASKETBALL_ENDPOINTS, run_date=run_date, up_to=up_to)
-    return feeds.current_page_rows(pages)
-
-
 # ---------------------------------------------------------------- models
 
-def build_players(overall: DataFrame, lists: DataFrame, stats: DataFrame) -> DataFrame:
-    """Player dimension per run date (``run_date`` plus the model's 25 columns).
+def scored_players(overall: DataFrame, stats: DataFrame) -> DataFrame:
+    """Projections paired with season statistics on the first two name tokens, with the fantasy score.
 
-    Overall projections are paired with season statistics on the first two
-    name tokens; the seven position flags come from one grouped aggregate over
-    the position lists; the fantasy score is the weighted sum. ``overall`` and
-    ``lists`` are projection rows (endpoint overall, and the seven lists).
+    All of the player dimension but the position flags: ``run_date`` and the projection columns.
     """
-    overall = overall.where(F.col("endpoint") == "overall")
     season = stats.select("run_date", F.col("player").alias("stat_player"), "fga", "fta")
     pairs = matching.name_token_join(overall, season, "player", "stat_player", keys=["run_date"])
     pairs = pairs.select(
@@ -78,11 +67,20 @@ def build_players(overall: DataFrame, lists: DataFrame, stats: DataFrame) -> Dat
         F.col("tov").alias("proj_tov"), F.col("gp").alias("proj_gp"),
         F.col("mins").alias("proj_mins"),
     )
+    return pairs.withColumn("proj_fantasy_pts", weighted_score(BASKETBALL_SCORE_TERMS))
+
+
+def build_players(overall: DataFrame, lists: DataFrame, stats: DataFrame) -> DataFrame:
+    """Player dimension per run date (``run_date`` plus the model's 25 columns).
+
+    The seven position flags come from one grouped aggregate over the position lists.
+    ``overall`` and ``lists`` are projection rows (endpoint overall, and the seven lists).
+    """
+    scored = scored_players(overall.where(F.col("endpoint") == "overall"), stats)
     flags = matching.membership_flags(
         lists, "player", "endpoint", {p: f"pos_{p}" for p in POSITION_LISTS}, keys=["run_date"]
     )
-    out = matching.attach_flags(pairs, flags, "player", FLAG_COLS, keys=["run_date"])
-    out = out.withColumn("proj_fantasy_pts", weighted_score(BASKETBALL_SCORE_TERMS))
+    out = matching.attach_flags(scored, flags, "player", FLAG_COLS, keys=["run_date"])
     return out.select("run_date", *PLAYER_COLUMNS)
 
 
@@ -144,12 +142,14 @@ def valuation_columns(players: DataFrame, benchmarks: DataFrame) -> DataFrame:
     return out.withColumns(cols)
 
 
-def build_valuations(players: DataFrame, benchmarks: DataFrame, history: DataFrame,
-                     as_of: dt.date) -> DataFrame:
-    """Valuations of one date: benchmarks, values over them and guarded deltas."""
+def projection_movement(compared: DataFrame, elsewhere: Callable[[], DataFrame], as_of: dt.date) -> DataFrame:
+    """Guarded deltas of the fantasy score, from the history's rows of the compared dates."""
+    return hist_ops.deltas_as_of(compared, elsewhere, "player", ["proj_fantasy_pts"], DELTA_LAGS, as_of, DELTA_NAMES)
+
+
+def build_valuations(players: DataFrame, benchmarks: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Valuations of one date: benchmarks, values over them and each player's movement."""
     valued = valuation_columns(players, benchmarks)
-    deltas = hist_ops.deltas_as_of(history, "player", ["proj_fantasy_pts"], DELTA_LAGS, as_of,
-                                   DELTA_NAMES)
     return valued.join(deltas, "player", "left").select(*VALUATION_COLUMNS)
 
 
@@ -199,12 +199,29 @@ def basketball_history(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     return history_rows(players_from_pages(fp, up_to=d))
 
 
+def _earlier_scores(feed_pages: DataFrame) -> DataFrame:
+    """Snapshot rows with the fantasy score of the given pages' dates; no position list is read.
+
+    Like snapshots, equal rows count once. The flags don't tell rows apart: they follow from the name.
+    """
+    rows = feeds.family_rows(feed_pages, {name: FAMILIES[name] for name in ("overall", "season")})
+    scored = scored_players(ingest.basketball_projections(rows["overall"]), ingest.season_stats(rows["season"]))
+    return scored.distinct().select("player", "proj_fantasy_pts", F.col("run_date").alias("projection_date"))
+
+
 def basketball_valuations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Valuations of one date; of earlier dates only the scores on the compared ones are computed."""
     fp = _pages(spark, tables_dir)
     d = resolve_as_of(fp, as_of)
-    every = players_once(fp, up_to=d)
-    players = every.where(F.col("run_date") == F.lit(d))
-    return build_valuations(players, build_benchmarks(players), history_rows(every), d)
+    players = materialize(players_from_pages(fp, run_date=d))
+    dates = hist_ops.compared_dates(d, DELTA_LAGS)
+    compared = _earlier_scores(fp.where(F.col("run_date").isin(*dates[1:])))
+    compared = compared.unionByName(history_rows(players).select(*compared.columns))
+
+    def elsewhere():
+        return _earlier_scores(feeds.page_filter(fp, up_to=d).where(~F.col("run_date").isin(*dates)))
+
+    return build_valuations(players, build_benchmarks(players), projection_movement(compared, elsewhere, d))
 
 
 def basketball_valuations_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

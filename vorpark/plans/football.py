@@ -7,6 +7,7 @@ up-to-date and whole-season results share one plan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ def feed_rows(ranking_feed: DataFrame, run_date=None, up_to=None) -> DataFrame:
     return feeds.current_batches(rf)
 
 
+def owned_rows(rows: DataFrame) -> DataFrame:
+    """Players owned in more than five percent of leagues; an unknown share is not."""
+    return rows.where(F.col("player_owned_avg") > OWNERSHIP_FLOOR)
+
+
 def build_players(batch_rows: DataFrame) -> DataFrame:
     """Player dimension per run date: mapped, duplicates once, owned in over 5% of leagues."""
     mapped = batch_rows.select(
@@ -77,8 +83,7 @@ def build_players(batch_rows: DataFrame) -> DataFrame:
         parse_trimmed_number("rank_ave").alias("rank_ave"), "rank_std", "pos_rank",
         F.col("ppr_projs").alias("ppr_projs_ros"), F.col("half_ppr_projs").alias("half_ppr_projs_ros"),
     )
-    owned = mapped.where(F.col("player_owned_avg") > OWNERSHIP_FLOOR)
-    return owned.distinct()
+    return owned_rows(mapped).distinct()
 
 
 def players_from_feed(ranking_feed: DataFrame, run_date=None, up_to=None) -> DataFrame:
@@ -129,11 +134,16 @@ def valuation_columns(players: DataFrame, benchmarks: DataFrame) -> DataFrame:
     })
 
 
-def build_valuations(players: DataFrame, benchmarks: DataFrame, history: DataFrame,
-                     as_of: dt.date) -> DataFrame:
+def projection_movement(compared: DataFrame, elsewhere: Callable[[], DataFrame], as_of: dt.date,
+                        everyone: bool = False) -> DataFrame:
+    """Guarded deltas of both scorings, from the history's rows of the compared dates."""
+    return hist_ops.deltas_as_of(compared, elsewhere, "player_id", list(METRICS.values()), DELTA_LAGS, as_of,
+                                 DELTA_NAMES, everyone=everyone)
+
+
+def build_valuations(players: DataFrame, benchmarks: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Values over the benchmarks with each player's movement."""
     valued = valuation_columns(players, benchmarks)
-    deltas = hist_ops.deltas_as_of(history, "player_id", list(METRICS.values()), DELTA_LAGS,
-                                   as_of, DELTA_NAMES)
     return valued.join(deltas, "player_id", "left").select(*VALUATION_COLUMNS)
 
 
@@ -170,14 +180,29 @@ def football_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     return history_rows(players_from_feed(rf, up_to=d))
 
 
+def _movement(ranking_feed: DataFrame, as_of: dt.date, compared: DataFrame, everyone: bool = False) -> DataFrame:
+    """Movement up to ``as_of``; of the dates that aren't compared, only the players' ids are read."""
+    dates = hist_ops.compared_dates(as_of, DELTA_LAGS)
+
+    def elsewhere():
+        others = ranking_feed.where(~F.col("run_date").isin(*dates))
+        return owned_rows(feed_rows(others, up_to=as_of)).select("player_id")
+
+    return projection_movement(history_rows(compared), elsewhere, as_of, everyone)
+
+
+def _compared_players(ranking_feed: DataFrame, as_of: dt.date) -> DataFrame:
+    dates = hist_ops.compared_dates(as_of, DELTA_LAGS)
+    return players_from_feed(ranking_feed.where(F.col("run_date").isin(*dates)))
+
+
 def football_valuations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     rf = _feed(spark, tables_dir)
     d = resolve_as_of(rf, as_of)
-    # The history and the day's players come from one written copy of the
-    # players up to the day, read by three branches of the plan.
-    every = materialize(players_from_feed(rf, up_to=d))
-    players = every.where(F.col("run_date") == F.lit(d))
-    return build_valuations(players, build_benchmarks(players), history_rows(every), d)
+    # Players, benchmarks and movement come from one written copy of the compared dates' players.
+    compared = materialize(_compared_players(rf, d))
+    players = compared.where(F.col("run_date") == F.lit(d))
+    return build_valuations(players, build_benchmarks(players), _movement(rf, d, compared))
 
 
 def football_valuations_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,9 +218,7 @@ def replacement_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 def projection_deltas(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     rf = _feed(spark, tables_dir)
     d = resolve_as_of(rf, as_of)
-    hist = history_rows(players_from_feed(rf, up_to=d))
-    return hist_ops.deltas_as_of(hist, "player_id", list(METRICS.values()), DELTA_LAGS, d,
-                                 DELTA_NAMES).select("player_id", *VALUATION_COLUMNS[-8:])
+    return _movement(rf, d, _compared_players(rf, d), everyone=True).select("player_id", *VALUATION_COLUMNS[-8:])
 
 
 def filter_threshold(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -203,8 +226,7 @@ def filter_threshold(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     rf = _feed(spark, tables_dir)
     d = resolve_as_of(rf, as_of)
     rows = feed_rows(rf, run_date=d)
-    return rows.where(F.col("player_owned_avg") > OWNERSHIP_FLOOR).select(
-        "endpoint", "player_id", "player_owned_avg")
+    return owned_rows(rows).select("endpoint", "player_id", "player_owned_avg")
 
 
 def dense_rank_partitioned(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -221,7 +243,7 @@ def dense_rank_partitioned(spark: SparkSession, tables_dir: str, as_of=None) ->
     group = ["run_date", "pos"]
     out = players
     for metric, rank_col in (("ppr_projs_ros", "ppr_rank"), ("half_ppr_projs_ros", "half_ppr_rank")):
-        places = ranking.bucketed_places(players, group, metric, place_col=rank_col)
+        places = ranking.all_places(players, group, metric, place_col=rank_col)
         places = places.select(*[F.col(c).alias(f"_k_{c}") for c in (*group, metric)], rank_col)
         cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in (*group, metric)]
         out = out.join(places, cond, "inner").drop(*[f"_k_{c}" for c in (*group, metric)])

@@ -11,17 +11,10 @@ from vorpark.sources import feeds, lake
 LANDED_COLUMNS = ("endpoint", "load_date", "page_no", "row_idx", "columns", "cells")
 
 
-def landing_rows(feed_pages: DataFrame, run_date=None) -> DataFrame:
-    """Current page rows in the landing layout's inputs."""
-    pages = feeds.page_filter(feed_pages, run_date=run_date)
-    rows = feeds.current_page_rows(pages)
-    return rows.select("endpoint", "run_date", "page_no", F.col("row_idx").cast("int"),
-                       "columns", "cells")
-
-
 def land_pages(feed_pages: DataFrame, root: str, run_date=None) -> None:
     """Land every (endpoint, run date) — or one run date — from its current pages."""
-    lake.land(landing_rows(feed_pages, run_date), root, covered=feeds.page_filter(feed_pages, run_date=run_date))
+    pages = feeds.page_filter(feed_pages, run_date=run_date)
+    lake.land(feeds.current_page_rows(pages), root, covered=pages)
 
 
 def csv_lake_roundtrip(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

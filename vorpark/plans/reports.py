@@ -12,6 +12,7 @@ from vorpark.plans import football as fb
 from vorpark.plans import ingest
 from vorpark.session import materialize, new_run_dir, read_table, resolve_as_of
 from vorpark.sources import feeds, lake, staging
+from vorpark.sources.tables import Tables
 
 
 def _inputs(spark, tables_dir, as_of):
@@ -19,57 +20,59 @@ def _inputs(spark, tables_dir, as_of):
     return fp, resolve_as_of(fp, as_of)
 
 
-# Endpoint families parsed separately, so each page is parsed once.
-FAMILIES = {"lists": BASKETBALL_LISTS, "season": (SEASON_STATS,), "football": FOOTBALL_POSITIONS}
+def parsed_once(feed_pages: DataFrame) -> DataFrame:
+    """The current pages, parsed and stored: cleaners and checks read them again and again."""
+    return materialize(feeds.current_parsed_pages(feed_pages))
 
 
-def page_rows_of(fp: DataFrame, d) -> DataFrame:
-    """Current page rows of one run date, every endpoint."""
-    return feeds.current_page_rows(feeds.page_filter(fp, run_date=d))
+def _parsed(spark, tables_dir, as_of) -> DataFrame:
+    fp, d = _inputs(spark, tables_dir, as_of)
+    return parsed_once(feeds.page_filter(fp, run_date=d))
 
 
-def families_of(fp: DataFrame, d) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(basketball list rows, season statistics rows, football rows) of one run date."""
-    rows = feeds.family_rows(fp, FAMILIES, run_date=d)
-    return rows["lists"], rows["season"], rows["football"]
+def _sources(page_rows: DataFrame) -> DataFrame:
+    return staging.source_rows(page_rows, page_rows, page_rows)
 
 
 # ---------------------------------------------------------------- typed staging
 
 def typed_staging_cast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    fp, d = _inputs(spark, tables_dir, as_of)
     registry = read_table(spark, tables_dir, "field_registry")
-    return staging.typed_cast(staging.source_rows(*families_of(fp, d)), registry)
+    return staging.typed_cast(_sources(feeds.page_rows(_parsed(spark, tables_dir, as_of))), registry)
 
 
 def staging_replace(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Stage one run date: replace valid endpoints' tables, quarantine the rest."""
     fp, d = _inputs(spark, tables_dir, as_of)
     registry = read_table(spark, tables_dir, "field_registry")
-    root = root or new_run_dir(spark, "staging")
-    return staging.stage(spark, staging.source_rows(*families_of(fp, d)), registry, root, str(d))
+    tables = Tables(spark, root or new_run_dir(spark, "staging"))
+    rows = feeds.page_rows(parsed_once(feeds.page_filter(fp, run_date=d)))
+    report = staging.stage(_sources(rows), registry, tables, d)
+    tables.publish()
+    return report
 
 
 def staging_load(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Land one run date, read only that date back by column name, then stage it."""
     fp, d = _inputs(spark, tables_dir, as_of)
     registry = read_table(spark, tables_dir, "field_registry")
-    root = root or new_run_dir(spark, "staging-load")
-    lake.land(page_rows_of(fp, d), f"{root}/landing", covered=fp.where(F.col("run_date") == F.lit(d)))
-    landed = lake.read_landing(spark, f"{root}/landing", load_date=d).withColumnRenamed(
-        "load_date", "run_date")
-    return staging.stage(spark, staging.source_rows(landed, landed, landed), registry, root, str(d))
+    tables = Tables(spark, root or new_run_dir(spark, "staging-load"))
+    pages = feeds.page_filter(fp, run_date=d)
+    lake.land(feeds.current_page_rows(pages), f"{tables.root}/landing", covered=pages)
+    landed = lake.read_landing(spark, f"{tables.root}/landing", load_date=d).withColumnRenamed("load_date", "run_date")
+    report = staging.stage(_sources(landed), registry, tables, d)
+    tables.publish()
+    return report
 
 
 # ---------------------------------------------------------------- source checks
 
-def endpoint_row_counts(list_rows: DataFrame, season_rows: DataFrame,
-                        football_rows: DataFrame) -> DataFrame:
+def endpoint_row_counts(page_rows: DataFrame) -> DataFrame:
     """Rows each endpoint's cleaner yields: ``endpoint, rows``."""
-    lists = ingest.basketball_projections(list_rows).groupBy("endpoint").count()
-    season = ingest.season_stats(season_rows).agg(F.count(F.lit(1)).alias("count")).select(
+    lists = ingest.basketball_projections(page_rows).groupBy("endpoint").count()
+    season = ingest.season_stats(page_rows).agg(F.count(F.lit(1)).alias("count")).select(
         F.lit(SEASON_STATS).alias("endpoint"), "count")
-    foot = ingest.football_stat_lines(football_rows).groupBy("endpoint").count()
+    foot = ingest.football_stat_lines(page_rows).groupBy("endpoint").count()
     return lists.unionByName(season).unionByName(foot).withColumnRenamed("count", "rows")
 
 
@@ -87,92 +90,90 @@ def found_columns(parsed: DataFrame) -> DataFrame:
     return pages.select("endpoint", "page_id", cols.alias("columns"))
 
 
-def non_empty_report(fp: DataFrame, d) -> DataFrame:
-    return checks.non_empty(endpoint_row_counts(*families_of(fp, d)), ALL_ENDPOINTS)
+def non_empty_report(parsed: DataFrame) -> DataFrame:
+    return checks.non_empty(endpoint_row_counts(feeds.page_rows(parsed)), ALL_ENDPOINTS)
 
 
-def schema_drift_report(fp: DataFrame, registry: DataFrame, d) -> DataFrame:
-    parsed = feeds.current_parsed_pages(feeds.page_filter(fp, run_date=d))
+def schema_drift_report(parsed: DataFrame, registry: DataFrame) -> DataFrame:
     return checks.schema_drift(found_columns(parsed), registry)
 
 
-def value_length_report(fp: DataFrame, registry: DataFrame, d) -> DataFrame:
-    texts = staging.typed_cast(staging.source_rows(*families_of(fp, d)), registry)
+def value_length_report(parsed: DataFrame, registry: DataFrame) -> DataFrame:
+    texts = staging.typed_cast(_sources(feeds.page_rows(parsed)), registry)
     return checks.value_lengths(texts, registry, staging.NUMBER_TEXT_LIMIT)
 
 
 def check_non_empty(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    fp, d = _inputs(spark, tables_dir, as_of)
-    return non_empty_report(fp, d)
+    return non_empty_report(_parsed(spark, tables_dir, as_of))
 
 
 def check_schema_drift(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    fp, d = _inputs(spark, tables_dir, as_of)
-    return schema_drift_report(fp, read_table(spark, tables_dir, "field_registry"), d)
+    return schema_drift_report(_parsed(spark, tables_dir, as_of), read_table(spark, tables_dir, "field_registry"))
 
 
 def check_value_length(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    fp, d = _inputs(spark, tables_dir, as_of)
-    return value_length_report(fp, read_table(spark, tables_dir, "field_registry"), d)
+    return value_length_report(_parsed(spark, tables_dir, as_of), read_table(spark, tables_dir, "field_registry"))
 
 
-def source_report(fp: DataFrame, registry: DataFrame, d) -> DataFrame:
-    """All feed checks of one date as ``check, endpoint, field, value, passed``."""
-    ne = non_empty_report(fp, d).select(
+def source_report(parsed: DataFrame, registry: DataFrame) -> DataFrame:
+    """All feed checks of one date's parsed pages as ``check, endpoint, field, value, passed``."""
+    ne = non_empty_report(parsed).select(
         F.lit("non_empty").alias("check"), "endpoint", F.lit(None).cast("string").alias("field"),
         F.col("rows").alias("value"), "passed")
-    sd = schema_drift_report(fp, registry, d).select(
+    sd = schema_drift_report(parsed, registry).select(
         F.lit("schema_drift").alias("check"), "endpoint", F.col("column").alias("field"),
         F.when(F.col("side") == "found_only", F.lit(1)).otherwise(F.lit(-1)).cast("bigint").alias("value"),
         F.lit(False).alias("passed"))
-    vl = value_length_report(fp, registry, d).select(
+    vl = value_length_report(parsed, registry).select(
         F.lit("value_length").alias("check"), "endpoint", "field",
         F.col("longest").cast("bigint").alias("value"), "passed")
     return ne.unionByName(sd).unionByName(vl)
 
 
-def write_report(spark: SparkSession, report: DataFrame, path: str, d) -> DataFrame:
-    """Store a report under its run date (that date's partition replaced) and read it back."""
-    (report.withColumn("run_date", F.lit(d).cast("date")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
-    return (spark.read.parquet(path).where(F.col("run_date") == F.lit(d))
-            .select(*report.columns))
+def write_report(tables: Tables, report: DataFrame, name: str, d) -> DataFrame:
+    """Store a report as the one of its run date and read it back; the caller publishes it."""
+    tables.write_snapshots(name, report.withColumn("run_date", F.lit(d).cast("date")), {d: ""}, "run_date")
+    return tables.snapshots(name, dates=[d]).select(*report.columns)
 
 
 def source_checks(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     fp, d = _inputs(spark, tables_dir, as_of)
     registry = read_table(spark, tables_dir, "field_registry")
-    root = root or new_run_dir(spark, "checks")
-    return write_report(spark, source_report(fp, registry, d), f"{root}/source_checks", d)
+    tables = Tables(spark, root or new_run_dir(spark, "checks"))
+    report = source_report(parsed_once(feeds.page_filter(fp, run_date=d)), registry)
+    report = write_report(tables, report, "checks/source_checks", d)
+    tables.publish()
+    return report
 
 
 # ---------------------------------------------------------------- model checks
 
-def model_frames(spark: SparkSession, tables_dir: str, d_bb, d_fb) -> dict[str, DataFrame]:
-    """The checked models for one date of each sport (lazy plans)."""
-    fp = read_table(spark, tables_dir, "feed_pages")
-    rf = read_table(spark, tables_dir, "ranking_feed")
+def model_keys(spark: SparkSession, tables_dir: str, d_bb, d_fb) -> dict[str, DataFrame]:
+    """The checked models of one date of each sport, with the columns that their rows are known by.
+
+    Valuations have the rows of the players they value: no movement is computed, no history read.
+    """
+    out: dict[str, DataFrame] = {}
+    if d_bb is not None:
+        players = materialize(bb.players_from_pages(read_table(spark, tables_dir, "feed_pages"), run_date=d_bb))
+        bench = materialize(bb.build_benchmarks(players))
+        out |= {"basketball_players": players, "basketball_benchmarks": bench,
+                "basketball_valuations": bb.valuation_columns(players, bench)}
+    if d_fb is not None:
+        players = materialize(fb.players_from_feed(read_table(spark, tables_dir, "ranking_feed"), run_date=d_fb))
+        bench = materialize(fb.build_benchmarks(players))
+        out |= {"football_players": players, "football_benchmarks": bench,
+                "football_valuations": fb.valuation_columns(players, bench)}
+    return out
+
+
+def history_keys(spark: SparkSession, tables_dir: str, d_bb, d_fb) -> dict[str, DataFrame]:
+    """Every snapshot row of both histories up to a date."""
     out: dict[str, DataFrame] = {}
     if d_bb is not None:
-        every = bb.players_once(fp, up_to=d_bb)
-        players = every.where(F.col("run_date") == F.lit(d_bb))
-        bench = bb.build_benchmarks(players)
-        hist = bb.history_rows(every)
-        out.update({
-            "basketball_players": players, "basketball_benchmarks": bench,
-            "basketball_history": hist,
-            "basketball_valuations": bb.build_valuations(players, bench, hist, d_bb),
-        })
+        out["basketball_history"] = bb.basketball_history(spark, tables_dir, d_bb)
     if d_fb is not None:
-        every = materialize(fb.players_from_feed(rf, up_to=d_fb))
-        players = every.where(F.col("run_date") == F.lit(d_fb))
-        bench = fb.build_benchmarks(players)
-        hist = fb.history_rows(every)
-        out.update({
-            "football_players": players, "football_benchmarks": bench,
-            "football_history": hist,
-            "football_valuations": fb.build_valuations(players, bench, hist, d_fb),
-        })
+        out["football_history"] = fb.football_history(spark, tables_dir, d_fb)
     return out
 
 
@@ -215,12 +216,13 @@ def not_null_report(models: dict[str, DataFrame]) -> DataFrame:
 
 def check_unique(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     d_bb, d_fb = _dates(spark, tables_dir, as_of)
-    return unique_report(model_frames(spark, tables_dir, d_bb, d_fb))
+    return unique_report(model_keys(spark, tables_dir, d_bb, d_fb))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     d_bb, d_fb = _dates(spark, tables_dir, as_of)
-    return not_null_report(model_frames(spark, tables_dir, d_bb, d_fb))
+    models = model_keys(spark, tables_dir, d_bb, d_fb) | history_keys(spark, tables_dir, d_bb, d_fb)
+    return not_null_report(models)
 
 
 def model_report(models: dict[str, DataFrame]) -> DataFrame:
@@ -235,6 +237,8 @@ def model_report(models: dict[str, DataFrame]) -> DataFrame:
 
 def model_checks(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     d_bb, d_fb = _dates(spark, tables_dir, as_of)
-    report = model_report(model_frames(spark, tables_dir, d_bb, d_fb))
-    root = root or new_run_dir(spark, "checks")
-    return write_report(spark, report, f"{root}/model_checks", d_bb or d_fb)
+    models = model_keys(spark, tables_dir, d_bb, d_fb) | history_keys(spark, tables_dir, d_bb, d_fb)
+    tables = Tables(spark, root or new_run_dir(spark, "checks"))
+    report = write_report(tables, model_report(models), "checks/model_checks", d_bb or d_fb)
+    tables.publish()
+    return report

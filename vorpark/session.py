@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -54,21 +53,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{workspace_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system so any store works."""
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def latest_run_date(df: DataFrame, column: str = "run_date") -> dt.date | None:
     """Largest value of a date column (one small aggregate, answered from parquet stats)."""
     return df.agg(F.max(column)).first()[0]
@@ -85,27 +69,24 @@ def resolve_as_of(df: DataFrame, as_of, column: str = "run_date") -> dt.date | N
     return as_of
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder (no-op for remote stores, which need no folders)."""
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a commit marker) through Hadoop's file system."""
-    hpath, fs = _fs(spark, path)
-    out = fs.create(hpath, True)
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that is there whole or not at all; an existing one is an error."""
+    final, fs = _fs(spark, path)
+    part, _ = _fs(spark, f"{path}-{uuid.uuid4().hex}")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(final) or not fs.rename(part, final):
+        fs.delete(part, False)
+        raise FileExistsError(f"{path} was written by another run")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -37,27 +37,24 @@ def current_pages(feed_pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse each distinct page once: ``(page_id, *keep, has_table, header, rows)``.
+    """The first table of each row's page: ``(page_id, *keep, has_table, header, rows)``.
 
-    ``pages`` needs ``page_id`` and ``html``. Copies of a re-delivered page are
-    dropped by a partial aggregate on page_id before the shuffle, so however
-    many copies one page has, at most one per map task crosses the network and
-    one reaches the parser. ``keep`` columns are carried through the parser so
-    no join back is needed.
+    ``pages`` needs ``page_id`` and ``html``. Pages are parsed where they are read, and ``keep``
+    columns go through the parser, so that no HTML is shuffled. Copies of a page are
+    parsed like any other; callers drop them from the much smaller parsed rows.
     """
     _ship_parser()
-    keys = ("page_id",) + tuple(k for k in keep if k != "page_id")
-    src = pages.select(*keys, "html").dropDuplicates(["page_id"])
+    keys = ["page_id", *[k for k in keep if k != "page_id"]]
+    src = pages.select(*keys, "html")
     fields = {f.name: f.dataType.simpleString() for f in src.schema.fields}
     schema = ", ".join(f"{k} {fields[k]}" for k in keys) + (
         ", has_table boolean, header array<array<string>>, rows array<array<string>>"
     )
-    key_list = list(keys)
     parse_table = html_parser.parse_first_table
 
     def parse(batches):
         for pdf in batches:
-            out = pdf[key_list].copy()
+            out = pdf[keys].copy()
             parsed = [parse_table(h if isinstance(h, str) else None) for h in pdf["html"]]
             out["has_table"] = [p is not None for p in parsed]
             out["header"] = [p[0] if p is not None else None for p in parsed]
@@ -83,27 +80,35 @@ def with_column_names(df: DataFrame, header: str = "header") -> DataFrame:
 def all_table_pages(feed_pages: DataFrame) -> DataFrame:
     """Every distinct status-200 page parsed, with its endpoint and run date."""
     src = feed_pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-    return parse_pages(src, keep=PAGE_META)
+    return parse_pages(src, keep=PAGE_META).where("has_table").dropDuplicates(["page_id"])
+
+
+def current_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Of parsed status-200 pages, the current one of each (endpoint, run_date, page_no).
+
+    One aggregate drops superseded fetches and copies alike, in part before the shuffle.
+    """
+    rest = [c for c in parsed.columns if c not in PAGE_KEYS]
+    current = parsed.groupBy(*PAGE_KEYS).agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "page_id")).alias("p"))
+    return current.select(*PAGE_KEYS, "p.*")
 
 
 def current_parsed_pages(feed_pages: DataFrame) -> DataFrame:
-    """Current pages only, parsed once each, with their page keys and fetch time."""
-    cur = current_pages(feed_pages).select("page_id")
-    src = (
-        feed_pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-        .select(*PAGE_META, "html")
-        .join(cur, "page_id", "left_semi")
-    )
-    return parse_pages(src, keep=PAGE_META)
+    """Current pages with their parsed table, page keys and fetch time."""
+    return current_of_parsed(parse_pages(feed_pages.where(F.col("status") == 200), keep=PAGE_META))
 
 
-def current_page_rows(feed_pages: DataFrame) -> DataFrame:
-    """Body rows of the current pages.
+def page_rows(parsed: DataFrame) -> DataFrame:
+    """Body rows of parsed pages.
 
-    Columns: page_id, endpoint, run_date, page_no, fetched_at, header, columns
-    (levels joined with '_'), row_idx, cells.
+    Columns: those of ``parsed`` without the table, columns (levels joined with '_'), row_idx, cells.
     """
-    return with_column_names(explode_rows(current_parsed_pages(feed_pages)))
+    return with_column_names(explode_rows(parsed))
+
+
+def current_page_rows(feed_pages: DataFrame) -> DataFrame:
+    """Body rows of the current pages."""
+    return page_rows(current_parsed_pages(feed_pages))
 
 
 def page_filter(feed_pages: DataFrame, endpoints=None, run_date=None, up_to=None) -> DataFrame:
@@ -139,8 +144,8 @@ def family_rows(feed_pages: DataFrame, families: dict, run_date=None, up_to=None
     """Current page rows per endpoint family, each parsed from its own page subset.
 
     The parser is opaque to the optimizer, so an endpoint filter applied after
-    it cannot reach the scan; filtering each family before parsing keeps every
-    page parsed exactly once however many cleaners read the families.
+    it cannot reach the scan; filtering each family before parsing keeps a page
+    from being parsed again for each cleaner.
     """
     return {
         name: current_page_rows(page_filter(feed_pages, endpoints, run_date=run_date, up_to=up_to))

@@ -1,21 +1,31 @@
 """First-table extraction from stored HTML pages.
 
-Pages are parsed on the executors inside ``mapInPandas`` by a regex tokenizer
-over the first table only: one output row per page holding its header (one
-list of level names per column) and its body rows. Everything after that
-(exploding rows, picking columns by name, cleaning) runs as built-in Spark
-expressions. An equivalent parser on the standard library's ``html.parser``
-is kept as the reference the tokenizer is tested against.
+A page is read once from its start by a regex tokenizer, so that a table in a comment, a
+script or an attribute is not taken for one. One output row per page holds the first table's
+header (one list of level names per column) and its body rows. Everything after that
+(exploding rows, picking columns by name, cleaning) runs as built-in Spark expressions.
 
-This module imports only the standard library and pandas so that its functions
-can be shipped to executors by value.
+This module imports only the standard library so that its functions can be shipped to
+executors by value.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
-from html.parser import HTMLParser
+
+# Markup: a comment, a declaration or processing instruction, or a tag with its name and
+# attributes. Quoted values may hold '>'.
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
+    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+)|[\"'])*+)>",
+    re.S,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_TABLE = re.compile("<table", re.I)
+# Elements whose content is text whatever it looks like, and how each ends.
+_RAW_TEXT = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style")}
+_SECTIONS = ("thead", "tbody", "tfoot")
 
 
 def clean_text(parts: list[str]) -> str | None:
@@ -24,219 +34,96 @@ def clean_text(parts: list[str]) -> str | None:
     return text or None
 
 
-def _colspan(attrs) -> int:
-    for name, value in attrs:
-        if name == "colspan" and value is not None:
+def _span_of(attributes: str) -> int:
+    """How many places a cell fills: its colspan, if that is a number above 1."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        value = "".join(values).strip()
+        if name.lower() == "colspan" and value:
             try:
-                n = int(value.strip())
+                return max(int(unescape(value)), 1)
             except ValueError:
                 return 1
-            return max(n, 1)
     return 1
 
 
-class _FirstTableParser(HTMLParser):
-    """Collect header rows (``thead``) and body rows of the first ``<table>``."""
+class _Rows:
+    """Header and body rows of a table, collected tag by tag."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.found = False
-        self.done = False
-        self.depth = 0  # table nesting depth while inside the first table
-        self.section = None  # 'thead', 'tbody', 'tfoot' or None
-        self.head_rows: list[list[str | None]] = []
-        self.body_rows: list[list[str | None]] = []
-        self._row: list[str | None] | None = None
-        self._row_section = None
-        self._cell: list[str] | None = None
+        self.head: list[list[str | None]] = []
+        self.body: list[list[str | None]] = []
+        self.cell: list[str] | None = None
         self._span = 1
+        self._row: list[str | None] | None = None
+        self._section = self._row_section = None
 
-    def _close_cell(self):
-        if self._cell is not None and self._row is not None:
-            text = clean_text(self._cell)
-            self._row.extend([text] * self._span)
-        self._cell = None
-        self._span = 1
+    def close_cell(self) -> None:
+        if self.cell is not None:
+            self._row.extend([clean_text(self.cell)] * self._span)
+        self.cell = None
 
-    def _close_row(self):
-        self._close_cell()
-        if self._row is not None:
-            if self._row_section == "thead":
-                self.head_rows.append(self._row)
-            elif self._row_section in ("tbody", None):
-                self.body_rows.append(self._row)
+    def close_row(self) -> None:
+        self.close_cell()
+        if self._row is not None and self._row_section != "tfoot":
+            (self.head if self._row_section == "thead" else self.body).append(self._row)
         self._row = None
 
-    def handle_starttag(self, tag, attrs):
-        if self.done:
-            return
-        if tag == "table":
-            if not self.found:
-                self.found = True
-                self.depth = 1
-                return
-            if self.depth:
-                self.depth += 1
-            return
-        if not self.depth or self.depth > 1:
-            return
-        if tag in ("thead", "tbody", "tfoot"):
-            self._close_row()
-            self.section = tag
+    def _open_row(self) -> None:
+        self._row, self._row_section = [], self._section
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in _SECTIONS:
+            self.close_row()
+            self._section = tag
         elif tag == "tr":
-            self._close_row()
-            self._row = []
-            self._row_section = self.section
+            self.close_row()
+            self._open_row()
         elif tag in ("td", "th"):
-            self._close_cell()
+            self.close_cell()
             if self._row is None:
-                self._row = []
-                self._row_section = self.section
-            self._cell = []
-            self._span = _colspan(attrs)
+                self._open_row()
+            self.cell, self._span = [], _span_of(attributes)
 
-    def handle_endtag(self, tag):
-        if self.done or not self.depth:
-            return
-        if tag == "table":
-            self.depth -= 1
-            if self.depth == 0:
-                self._close_row()
-                self.done = True
-            return
-        if self.depth > 1:
-            return
+    def end(self, tag: str) -> None:
         if tag in ("td", "th"):
-            self._close_cell()
+            self.close_cell()
         elif tag == "tr":
-            self._close_row()
-        elif tag in ("thead", "tbody", "tfoot"):
-            self._close_row()
-            self.section = None
+            self.close_row()
+        elif tag in _SECTIONS:
+            self.close_row()
+            self._section = None
 
-    def handle_data(self, data):
-        if self.depth and not self.done and self._cell is not None:
-            self._cell.append(data)
 
-
-# One token of markup: a comment, a declaration or processing instruction, a
-# tag (name and raw attributes; quoted values may hold '>'), or a run of text.
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|[^<]+|<",
-    re.S,
-)
-_COLSPAN = re.compile(r"""\bcolspan\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_RAW_TEXT = ("script", "style")
-
-
-def _span_of(attrs: str) -> int:
-    m = _COLSPAN.search(attrs)
-    if not m:
-        return 1
-    value = next(g for g in m.groups() if g is not None)
-    try:
-        n = int(value.strip())
-    except ValueError:
-        return 1
-    return max(n, 1)
-
-
-def _fast_first_table(html: str):
-    """Regex tokenizer for the first table; same output as the ``html.parser`` path."""
-    # Places found in `lower` are used in `html`: only the dotted capital I grows in lower case.
-    lower = html.replace("\u0130", "i").lower()
-    start = lower.find("<table")
-    while start >= 0 and not (start + 6 == len(html) or not html[start + 6].isalnum()):
-        start = lower.find("<table", start + 6)
-    if start < 0:
+def _first_table(html: str) -> _Rows | None:
+    """The rows of the first table; tables inside its cells only add their text."""
+    if not _TABLE.search(html):
         return None
-    depth = 0
-    section = None
-    head: list[list[str | None]] = []
-    body: list[list[str | None]] = []
-    row = None
-    row_section = None
-    cell = None
-    span = 1
-    pos = start
-    n = len(html)
-
-    def close_cell():
-        nonlocal cell, span
-        if cell is not None and row is not None:
-            row.extend([clean_text([unescape("".join(cell))])] * span)
-        cell = None
-        span = 1
-
-    def close_row():
-        nonlocal row
-        close_cell()
-        if row is not None:
-            if row_section == "thead":
-                head.append(row)
-            elif row_section in ("tbody", None):
-                body.append(row)
-        row = None
-
-    while pos < n:
-        m = _TOKEN.match(html, pos)
-        pos = m.end()
-        text = m.group(0)
-        if text.startswith("<!") or text.startswith("<?"):
-            continue
-        name = m.group(2)
+    table, depth, pos = _Rows(), 0, 0
+    while markup := _MARKUP.search(html, pos):
+        if table.cell is not None:
+            table.cell.append(unescape(html[pos : markup.start()]))
+        pos = markup.end()
+        closing, name, attributes = markup.groups()
         if name is None:
-            if depth and cell is not None:
-                cell.append(text)
             continue
         tag = name.lower()
-        closing = m.group(1) == "/"
-        if not closing and tag in _RAW_TEXT:
-            end = lower.find(f"</{tag}", pos)
-            end = n if end < 0 else end
-            if depth and cell is not None:
-                cell.append(html[pos:end])
-            pos = end
-            continue
-        if tag == "table":
-            if closing:
-                depth -= 1
-                if depth == 0:
-                    close_row()
-                    break
-            else:
-                depth += 1
-            continue
-        if depth != 1:
-            continue
-        if closing:
-            if tag in ("td", "th"):
-                close_cell()
-            elif tag == "tr":
-                close_row()
-            elif tag in ("thead", "tbody", "tfoot"):
-                close_row()
-                section = None
-            continue
-        if tag in ("thead", "tbody", "tfoot"):
-            close_row()
-            section = tag
-        elif tag == "tr":
-            close_row()
-            row = []
-            row_section = section
-        elif tag in ("td", "th"):
-            close_cell()
-            if row is None:
-                row = []
-                row_section = section
-            cell = []
-            span = _span_of(m.group(3))
-    else:
-        close_row()
-    return head, body
+        if tag in _RAW_TEXT and not closing:
+            end = _RAW_TEXT[tag].search(html, pos)
+            content = html[pos : end.start() if end else len(html)]
+            pos += len(content)
+            if table.cell is not None:
+                table.cell.append(content)
+        elif tag == "table" and (depth or not closing):
+            depth += -1 if closing else 1
+            if not depth:
+                table.close_row()
+                return table
+        elif depth == 1:
+            table.end(tag) if closing else table.start(tag, attributes)
+    if table.cell is not None:
+        table.cell.append(unescape(html[pos:]))
+    table.close_row()
+    return table if depth else None
 
 
 def _shape(head, body):
@@ -256,55 +143,9 @@ def _shape(head, body):
 def parse_first_table(html: str | None):
     """Return ``(header, rows)`` of the first table, or ``None`` without a table.
 
-    A regex tokenizer does the work (several times faster than the standard
-    library's event parser, and the page parse is the one Python stage).
-
     ``header`` has one entry per column: the header-row names top to bottom,
     colspan expanded, an empty name in header row i at column j replaced by
     ``'Unnamed: j_level_i'``. Body rows are padded with ``None`` to the width.
     """
-    if not html:
-        return None
-    found = _fast_first_table(html)
-    return None if found is None else _shape(*found)
-
-
-def parse_first_table_reference(html: str | None):
-    """The same result through ``html.parser`` (kept to cross-check the tokenizer)."""
-    if not html:
-        return None
-    parser = _FirstTableParser()
-    parser.feed(html)
-    parser.close()
-    if not parser.found:
-        return None
-    if not parser.done:
-        parser._close_row()
-    return _shape(parser.head_rows, parser.body_rows)
-
-
-def parse_page_batches(batches):
-    """``mapInPandas`` body: (page_id, html) batches -> one parsed row per page."""
-    import pandas as pd
-
-    for pdf in batches:
-        ids, has, headers, bodies = [], [], [], []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            parsed = parse_first_table(html if isinstance(html, str) else None)
-            ids.append(page_id)
-            if parsed is None:
-                has.append(False)
-                headers.append(None)
-                bodies.append(None)
-            else:
-                has.append(True)
-                headers.append(parsed[0])
-                bodies.append(parsed[1])
-        yield pd.DataFrame(
-            {"page_id": ids, "has_table": has, "header": headers, "rows": bodies}
-        )
-
-
-PARSED_SCHEMA = (
-    "page_id bigint, has_table boolean, header array<array<string>>, rows array<array<string>>"
-)
+    table = _first_table(html) if html else None
+    return None if table is None else _shape(table.head, table.body)

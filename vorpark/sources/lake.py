@@ -1,30 +1,30 @@
-"""CSV landing dataset: headered CSV files partitioned by endpoint and load date.
-
-Writing: one dataset, ``{root}/endpoint=<e>/load_date=<yyyy-mm-dd>/part-*.csv``.
-Each row carries ``page_no``, ``row_idx``, one column per page column name
-(header levels joined with '_') and ``_columns``, the page's own column list
-as JSON, so a page's width and order survive even when pages of one write
-have different headers. A name that a page repeats, in any case, or that the landing
-uses itself gets its own file column: the second ``PTS`` is ``PTS  (2)``. Landing
-a date again replaces exactly the endpoint and date partitions it covers (dynamic
-partition overwrite); all others stay.
-
-Reading binds every file by *its own* header line, not by position: the first
-record of each file is its header, found per file as the row with the lowest
-``monotonically_increasing_id`` (files are read whole, in order, since
-``multiLine`` files are not split). Files written by different runs may
-therefore have different columns in any order. The per-file header table
-(one row per file) is joined back to the rows on the file path; Spark
-broadcasts it when its measured size allows.
+"""CSV landing dataset: headered CSV files by endpoint and load date.
+
+Files lie in ``{root}/endpoint=<e>/load_date=<yyyy-mm-dd>/layout=<l>/version=<v>/``. A layout is
+one list of page columns: pages with the same header share files that have exactly their
+columns, in header order, after ``page_no`` and ``row_idx``. A name that a page repeats, in
+any case, or that the landing uses itself gets its own file column: the second ``PTS`` is
+``PTS  (2)``.
+
+The catalogue in ``root`` knows every layout and which version of a date counts. Landing a date
+again writes a new version and switches to it at the end, so a landing that fails part-way
+changes nothing. Reading opens the current files only, one scan for each layout, and binds
+columns by the names in the files' header lines.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import uuid
+from collections import Counter
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from vorpark.session import list_names, materialize, write_text
+from vorpark.session import materialize
+from vorpark.sources.tables import Catalogue
 
 # CSV dialect: quotes doubled inside quoted values, nothing trimmed, null as
 # an unquoted empty field and the empty text as "".
@@ -38,149 +38,103 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 READ_OPTIONS = {
-    "header": "false",
+    "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "enforceSchema": "false",
     "mode": "PERMISSIVE",
 }
-# Hidden folder (ignored by Spark's readers) with a file named after each width written.
-WIDTHS = "_landing_widths"
-KEY_COLUMNS = ("page_no", "row_idx")
-COLUMNS_FIELD = "_columns"
-
-
-# Names that page columns can't have in a file.
-OWN_COLUMNS = ("endpoint", "load_date", *KEY_COLUMNS, COLUMNS_FIELD)
 # The CSV library's own default, raised where a landing is wider.
 CSV_COLUMNS = 20480
+KEY_COLUMNS = ("page_no", "row_idx")
+PARTITIONS = ("endpoint", "load_date", "layout", "version")
+LANDED = "endpoint string, load_date date, page_no int, row_idx int, columns array<string>, cells array<string>"
 
 
-def file_columns(columns: F.Column) -> F.Column:
+def file_columns(columns: list[str]) -> list[str]:
     """The file column of each of a page's columns, told apart by name and occurrence."""
-    taken = F.concat(F.array(*map(F.lit, OWN_COLUMNS)), columns)
-
-    def label(name, i):
-        before = F.slice(taken, F.lit(1), i + F.lit(len(OWN_COLUMNS)))
-        n = F.size(F.filter(before, lambda other: F.lower(other) == F.lower(name)))
-        return F.when(n == 0, name).otherwise(F.concat(name, F.lit("  ("), (n + 1).cast("string"), F.lit(")")))
+    taken = Counter(PARTITIONS + KEY_COLUMNS)
+    labels = []
+    for name in columns:
+        taken[name.lower()] += 1
+        n = taken[name.lower()]
+        labels.append(name if n == 1 else f"{name}  ({n})")
+    return labels
 
-    return F.transform(columns, label)
-
-
-def _lower_all(names: F.Column) -> F.Column:
-    return F.transform(names, F.lower)
-
-
-def landing_frame(page_rows: DataFrame, names: dict[str, str], date_col: str = "run_date") -> DataFrame:
-    """Rows in landing layout for the given file columns (lower-cased name to spelling)."""
-    rows = page_rows.withColumn("_labels", _lower_all(file_columns(F.col("columns"))))
-    return rows.select(
-        "endpoint", F.col(date_col).alias("load_date"),
-        F.col("page_no").cast("string").alias("page_no"),
-        F.col("row_idx").cast("string").alias("row_idx"),
-        F.to_json(F.col("columns")).alias(COLUMNS_FIELD),
-        *[
-            F.get("cells", F.array_position("_labels", F.lit(lower)).cast("int") - F.lit(1)).alias(name)
-            for lower, name in names.items()
-        ],
-    )
 
-
-def column_union(page_rows: DataFrame) -> dict[str, str]:
-    """File columns of the rows to land (bounded by header variety, not rows)."""
-    labels = page_rows.select("columns").distinct().select(F.explode(file_columns(F.col("columns"))).alias("name"))
-    found = labels.where("name is not null").groupBy(F.lower("name").alias("lower")).agg(F.min("name").alias("name"))
-    return dict(sorted(tuple(row) for row in found.collect()))
-
-
-def _markers(covered: DataFrame, date_col: str) -> DataFrame:
-    """A row without a page number for each covered partition, so that it is replaced even if nothing else is left."""
-    return covered.select("endpoint", date_col).distinct().selectExpr(
-        "endpoint", date_col, "cast(null as int) as page_no", "cast(null as int) as row_idx",
-        "cast(array() as array<string>) as columns", "cast(array() as array<string>) as cells",
-    )
+def layout_id(columns: list[str]) -> str:
+    return "l" + hashlib.md5(json.dumps(columns).encode()).hexdigest()
 
 
 def land(page_rows: DataFrame, root: str, date_col: str = "run_date", covered: DataFrame | None = None) -> None:
-    """Write page rows as headered CSV under endpoint and load-date partitions.
+    """Write page rows as headered CSV and make them the landing of their endpoints and dates.
 
-    The partitions present in ``page_rows`` are replaced, and those of the endpoints and
-    dates in ``covered``: where no row is left for one, it ends empty. The rows are
-    written to the checkpoint folder first: finding the union of column names
-    and writing the files then read the same materialized rows, so upstream
-    work (page parsing) runs once.
+    Those of ``covered`` are replaced too: where no row is left for one, it ends empty. The rows
+    are stored first, so that upstream work such as page parsing runs once for all layouts.
+    There is one write for each different header, whatever the number of pages.
     """
-    page_rows = page_rows.select("endpoint", date_col, "page_no", "row_idx", "columns", "cells")
-    if covered is not None:
-        page_rows = page_rows.unionByName(_markers(covered, date_col))
-    page_rows = materialize(page_rows)
-    names = column_union(page_rows)
-    width = len(names) + len(KEY_COLUMNS) + 1
     spark = page_rows.sparkSession
-    write_text(spark, f"{root}/{WIDTHS}/{width}", "")
-    writer = landing_frame(page_rows, names, date_col).write.mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "dynamic").option("maxColumns", max(CSV_COLUMNS, width))
-    writer.options(**CSV_OPTIONS).partitionBy("endpoint", "load_date").csv(root)
-
-
-def landing_width(spark: SparkSession, root: str) -> int:
-    """Columns of the widest file in ``root``: as recorded, else at most the commas of any line and one."""
-    widths = [int(name) for name in list_names(spark, f"{root}/{WIDTHS}") if name.isdigit()]
-    if widths:
-        return max(widths)
-    return spark.read.text(root).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    rows = page_rows.select("endpoint", F.col(date_col).alias("load_date"), *KEY_COLUMNS, "columns", "cells")
+    rows = materialize(rows.hint("rebalance", "endpoint", "load_date"))
+    catalogue = Catalogue(spark, root)
+    layouts, dates = (catalogue.entries.setdefault(name, {}) for name in ("layouts", "dates"))
+    version = uuid.uuid4().hex
+    found = rows.select("endpoint", "load_date", "columns").distinct()
+    if covered is not None:
+        found = found.unionByName(covered.select("endpoint", F.col(date_col).alias("load_date"),
+                                                 F.lit(None).cast("array<string>").alias("columns")).distinct())
+    changed: dict[tuple[str, str], list[str]] = {}
+    for endpoint, load_date, columns in found.collect():
+        own = changed.setdefault((endpoint, load_date.isoformat()), [])
+        if columns is not None:
+            own.append(layout_id(columns))
+            layouts[own[-1]] = columns
+    for layout in sorted(set().union(*changed.values())):
+        _write_layout(rows, root, layout, layouts[layout], version)
+    for (endpoint, load_date), own in changed.items():
+        dates.setdefault(endpoint, {})[load_date] = {"version": version, "layouts": sorted(own)}
+    catalogue.publish()
+
+
+def _write_layout(rows: DataFrame, root: str, layout: str, columns: list[str], version: str) -> None:
+    same = F.col("columns") == F.array(*map(F.lit, columns)).cast("array<string>")
+    files = rows.where(same).select(
+        "endpoint", "load_date", F.lit(layout).alias("layout"), F.lit(version).alias("version"),
+        *[F.col(c).cast("string").alias(c) for c in KEY_COLUMNS],
+        *[F.get("cells", F.lit(i)).alias(label) for i, label in enumerate(file_columns(columns))],
+    )
+    writer = files.write.mode("append").options(**CSV_OPTIONS)
+    writer.option("maxColumns", max(CSV_COLUMNS, len(columns) + 2)).partitionBy(*PARTITIONS).csv(root)
 
 
 def read_landing(spark: SparkSession, root: str, load_date=None, endpoints=None) -> DataFrame:
-    """Landed rows bound by name: ``endpoint, load_date, page_no, row_idx, columns, cells``.
+    """Landed rows: ``endpoint, load_date, page_no, row_idx, columns, cells``.
 
-    A ``load_date`` or ``endpoints`` filter prunes partitions before any file
-    is opened.
+    Only files of the wanted ``load_date`` and ``endpoints`` are opened.
     """
-    width = landing_width(spark, root)
-    schema = T.StructType(
-        [T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)]
-        + [T.StructField("endpoint", T.StringType()), T.StructField("load_date", T.DateType())]
-    )
-    raw = spark.read.schema(schema).options(**READ_OPTIONS).option(
-        "maxColumns", max(CSV_COLUMNS, width + 1)).csv(root)
-    if load_date is not None:
-        raw = raw.where(F.col("load_date") == F.lit(load_date))
-    if endpoints is not None:
-        raw = raw.where(F.col("endpoint").isin(*endpoints))
-    values = F.array(*[F.col(f"_c{i}") for i in range(width + 1)])
-    rows = raw.select(
-        "endpoint", "load_date",
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_rid"),
-        values.alias("_v"),
-    )
-    headers = rows.groupBy("_file").agg(
-        F.min_by(F.struct("_rid", "_v"), "_rid").alias("_h")
-    ).select("_file", F.col("_h._rid").alias("_hrid"), _lower_all(F.col("_h._v")).alias("_names"))
-    body = rows.join(headers, "_file", "inner").where(F.col("_rid") != F.col("_hrid"))
-    too_wide = F.get(F.col("_names"), width).isNotNull()
-    body = body.withColumn("_v", F.when(
-        too_wide, F.raise_error(F.lit(f"a landed file is wider than {width} columns"))
-    ).otherwise(F.col("_v")))
-
-    def by_name(name):
-        pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
-        return F.get(F.col("_v"), pos - F.lit(1))
-
-    cols = F.from_json(by_name(COLUMNS_FIELD), "array<string>")
-    out = body.select(
-        "endpoint", "load_date",
-        by_name("page_no").try_cast("int").alias("page_no"),
-        by_name("row_idx").try_cast("int").alias("row_idx"),
-        cols.alias("columns"),
-        "_names", "_v",
+    catalogue = Catalogue(spark, root)
+    folders: dict[str, list[str]] = {}
+    for endpoint, dates in catalogue.entries.get("dates", {}).items():
+        for day, entry in dates.items():
+            if (load_date is None or day == str(load_date)) and (endpoints is None or endpoint in endpoints):
+                for layout in entry["layouts"]:
+                    own = zip(PARTITIONS, (endpoint, day, layout, entry["version"]), strict=True)
+                    folders.setdefault(layout, []).append("/".join([catalogue.root, *map("=".join, own)]))
+    read = [_read_layout(spark, root, catalogue.entries["layouts"][layout], own) for layout, own in folders.items()]
+    return reduce(DataFrame.unionByName, read) if read else spark.createDataFrame([], LANDED)
+
+
+def _read_layout(spark: SparkSession, root: str, columns: list[str], folders: list[str]) -> DataFrame:
+    reader = spark.read.options(**READ_OPTIONS).option("maxColumns", max(CSV_COLUMNS, len(columns) + 2))
+    rows = reader.option("basePath", root).csv(folders)
+    # Backquotes, since page columns may hold dots.
+    cells = [F.col("`" + label.replace("`", "``") + "`") for label in file_columns(columns)]
+    return rows.select(
+        F.col("endpoint").cast("string").alias("endpoint"), F.col("load_date").cast("date").alias("load_date"),
+        *[F.col(c).cast("int").alias(c) for c in KEY_COLUMNS],
+        F.array(*map(F.lit, columns)).cast("array<string>").alias("columns"),
+        F.array(*cells).cast("array<string>").alias("cells"),
     )
-    out = out.withColumn("_labels", _lower_all(file_columns(F.col("columns")))).withColumn("cells", F.transform(
-        F.col("_labels"),
-        lambda n: F.get(F.col("_v"), F.array_position(F.col("_names"), n).cast("int") - F.lit(1)),
-    ))
-    return out.where("page_no is not null").drop("_names", "_v", "_labels")

@@ -2,16 +2,15 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. parses its distinct pages once and appends them to a page store
-   partitioned by endpoint and run date (a replayed batch only adds copies of
-   page ids already stored, which readers drop);
+1. parses its pages and appends them to a page store partitioned by endpoint
+   and run date (a replayed batch only adds copies of page ids already stored,
+   which readers drop);
 2. recomputes the current pages of every (endpoint, run_date) the batch
    touched from the store, and replaces exactly those landing partitions.
 
 A late retry therefore lands under its old run date however late it comes,
 a re-delivered page changes nothing, and the final landing equals the batch
-job's. Partitions that end with no rows get one marker row (null page_no) so
-the overwrite still replaces them; readers skip it.
+job's.
 """
 
 from __future__ import annotations
@@ -22,37 +21,24 @@ from pyspark.sql import functions as F
 from vorpark.session import new_run_dir
 from vorpark.sources import feeds, lake
 
-STORE_COLUMNS = ("page_id", "endpoint", "run_date", "page_no", "fetched_at", "status",
-                 "has_table", "header", "rows")
+STORED = ("page_id long, page_no int, fetched_at timestamp, has_table boolean, header array<array<string>>, "
+          "rows array<array<string>>, endpoint string, run_date date")
 
 
 def store_batch(batch: DataFrame, store: str) -> None:
-    """Parse a micro-batch's pages and append them to the page store."""
-    ok = batch.where((F.col("status") == 200) & F.col("html").isNotNull())
-    parsed = feeds.parse_pages(ok, keep=(*feeds.PAGE_META, "status"))
-    other = batch.where(~((F.col("status") == 200) & F.col("html").isNotNull())).select(
-        *feeds.PAGE_META, "status").dropDuplicates(["page_id"]).select(
-        *feeds.PAGE_META, "status", F.lit(None).cast("boolean").alias("has_table"),
-        F.lit(None).cast("array<array<string>>").alias("header"),
-        F.lit(None).cast("array<array<string>>").alias("rows"))
-    out = parsed.select(*STORE_COLUMNS).unionByName(other.select(*STORE_COLUMNS))
-    out.write.mode("append").partitionBy("endpoint", "run_date").parquet(store)
+    """Parse a micro-batch's successful pages and append them to the page store."""
+    parsed = feeds.parse_pages(batch.where(F.col("status") == 200), keep=feeds.PAGE_META)
+    parsed.write.mode("append").partitionBy("endpoint", "run_date").parquet(store)
 
 
 def current_rows_from_store(spark: SparkSession, store: str, touched: DataFrame) -> DataFrame:
     """Current page rows of the touched (endpoint, run_date) pairs, from every stored batch."""
     keys = touched.collect()
-    pages = spark.read.parquet(store).where(
+    pages = spark.read.schema(STORED).parquet(store).where(
         F.col("endpoint").isin(*{r["endpoint"] for r in keys})
         & F.col("run_date").isin(*{r["run_date"] for r in keys}))
     pages = pages.join(F.broadcast(touched), ["endpoint", "run_date"], "left_semi")
-    pages = pages.dropDuplicates(["page_id"])
-    cur = feeds.current_pages(pages).select("page_id")
-    chosen = pages.join(cur, "page_id", "left_semi").where(F.col("has_table"))
-    rows = feeds.with_column_names(chosen.select(
-        "endpoint", "run_date", "page_no", "header", F.posexplode("rows").alias("row_idx", "cells")))
-    return rows.select("endpoint", "run_date", "page_no", F.col("row_idx").cast("int"),
-                       "columns", "cells")
+    return feeds.page_rows(feeds.current_of_parsed(pages))
 
 
 def land_touched(spark: SparkSession, batch: DataFrame, store: str, landing: str) -> None:

@@ -4,8 +4,8 @@ Each micro-batch appends its rows to a store partitioned by run date (a
 replayed batch only adds copies, which the snapshot's ``distinct`` drops), then
 recomputes the snapshot of every run date it touched
 from all stored rows of that date — so a batch arriving days late replaces
-exactly its own date's partition — and overwrites those ``projection_date``
-partitions. Re-delivered rows change nothing, and a restart from the
+exactly its own date's snapshot — and publishes those snapshots, empty ones
+too. Re-delivered rows change nothing, and a restart from the
 checkpoint gives the same history.
 """
 
@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 
 from vorpark.functions.keys import FOOTBALL_POSITIONS
 from vorpark.plans import football as fb
+from vorpark.plans.daily import FOOTBALL_HISTORY
 from vorpark.session import new_run_dir, resolve_as_of
+from vorpark.sources.tables import Tables
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, history: str) -> None:
+def apply_batch(spark: SparkSession, batch: DataFrame, store: str, root: str) -> None:
     rows = batch.where(F.col("endpoint").isin(*FOOTBALL_POSITIONS))
     dates = [r[0] for r in rows.select("run_date").distinct().collect()]
     if not dates:
         return
     rows.write.mode("append").partitionBy("run_date").parquet(store)
     stored = spark.read.parquet(store).where(F.col("run_date").isin(*dates))
-    snap = fb.history_rows(fb.players_from_feed(stored))
-    (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("projection_date").parquet(history))
+    tables = Tables(spark, root)
+    tables.write_snapshots(FOOTBALL_HISTORY, fb.history_rows(fb.players_from_feed(stored)), dict.fromkeys(dates, ""))
+    tables.publish()
 
 
 def start(spark: SparkSession, source: str, schema, root: str, trigger_once: bool = True,
@@ -40,12 +42,12 @@ def start(spark: SparkSession, source: str, schema, root: str, trigger_once: boo
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
-    store, history = f"{root}/store", f"{root}/history"
+    store = f"{root}/store"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        apply_batch(spark, batch, batch_id, store, history)
+        apply_batch(spark, batch, store, root)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -53,9 +55,7 @@ def start(spark: SparkSession, source: str, schema, root: str, trigger_once: boo
 
 
 def history_up_to(spark: SparkSession, root: str, as_of) -> DataFrame:
-    return (spark.read.parquet(f"{root}/history")
-            .where(F.col("projection_date") <= F.lit(as_of))
-            .select(*fb.PLAYER_COLUMNS, "projection_date"))
+    return Tables(spark, root).snapshots(FOOTBALL_HISTORY, up_to=as_of)
 
 
 def ranking_stream_history(spark: SparkSession, tables_dir: str, as_of=None,
