@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -75,9 +78,8 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert [r["benchmark"] for r in a.collect()] == [r["benchmark"] for r in b.collect()] == [26.0]
 
 
-def test_bucketed_places_match_brute_force(spark):
-    import random
-
+def test_all_places_match_brute_force(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several ranges for few rows
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
@@ -87,14 +89,18 @@ def test_bucketed_places_match_brute_force(spark):
     rows += [("single", 1.0), ("nulls", None), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {(r["g"], r["v"]): r["place"]
-           for r in ranking.bucketed_places(df, ["g"], "v", buckets=5).collect()}
+           for r in ranking.all_places(df, ["g"], "v").collect()}
     want = {}
     for g in {g for g, _ in rows}:
         vals = {v for gg, v in rows if gg == g}
         order = ([None] if None in vals else []) + sorted((v for v in vals if v is not None), reverse=True)
         want.update({(g, v): i + 1 for i, v in enumerate(order)})
     assert got == want
-    no_group = {r["v"]: r["place"] for r in ranking.bucketed_places(df, [], "v", buckets=3).collect()}
+    no_group = {r["v"]: r["place"] for r in ranking.all_places(df, [], "v").collect()}
     vals = {v for _, v in rows}
     order = [None] + sorted((v for v in vals if v is not None), reverse=True)
     assert no_group == {v: i + 1 for i, v in enumerate(order)}
+    plan = ranking.all_places(df, ["g"], "v")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # only the counts of the ranges meet by group
+    assert len(re.findall(r"Exchange hashpartitioning\(g#\d+, \d+\)", plan)) == 1

@@ -14,6 +14,12 @@ BASKETBALL_SCORE_TERMS = (
     ("proj_fta", -1),
 )
 
+# The same score from the season's per-game statistics.
+SEASON_SCORE_TERMS = (
+    ("pts", 1), ("three_p", 1), ("trb", 1), ("ast", 2), ("stl", 4), ("blk", 4), ("tov", -2), ("fg", 2), ("fga", -1),
+    ("ft", 1), ("fta", -1),
+)
+
 
 def weighted_score(terms: Sequence[tuple[str, float]]) -> Column:
     """Left-to-right sum of weighted columns; null if any term is null.

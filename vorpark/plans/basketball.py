@@ -8,13 +8,13 @@ season are the same plan with a different date filter on the page scan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vorpark.functions.keys import BASKETBALL_LISTS, POSITION_LISTS
-from vorpark.functions.scoring import BASKETBALL_SCORE_TERMS, value_over, weighted_score
+from vorpark.functions.scoring import BASKETBALL_SCORE_TERMS, SEASON_SCORE_TERMS, value_over, weighted_score
 from vorpark.operators import history as hist_ops
 from vorpark.operators import matching, ranking, valuation
 from vorpark.plans import ingest
@@ -48,12 +48,14 @@ VALUATION_COLUMNS = (
 
 # ---------------------------------------------------------------- models
 
-def scored_players(overall: DataFrame, stats: DataFrame) -> DataFrame:
+def scored_players(overall: DataFrame, stats: DataFrame, season_columns: Sequence[str] = ()) -> DataFrame:
     """Projections paired with season statistics on the first two name tokens, with the fantasy score.
 
-    All of the player dimension but the position flags: ``run_date`` and the projection columns.
+    All of the player dimension but the position flags: ``run_date`` and the projection columns;
+    and, if asked for, ``season_columns`` of the statistics, whose name is ``stat_player``.
     """
-    season = stats.select("run_date", F.col("player").alias("stat_player"), "fga", "fta")
+    stats = stats.withColumn("stat_player", F.col("player"))
+    season = stats.select("run_date", *{"stat_player", "fga", "fta", *season_columns})
     pairs = matching.name_token_join(overall, season, "player", "stat_player", keys=["run_date"])
     pairs = pairs.select(
         "run_date", "player", "team",
@@ -65,7 +67,7 @@ def scored_players(overall: DataFrame, stats: DataFrame) -> DataFrame:
         (F.col("fta") * F.col("ft_pct")).alias("proj_ftm"),
         F.col("ft_pct").alias("proj_ft_pct"), F.col("three_pm").alias("proj_3pm"),
         F.col("tov").alias("proj_tov"), F.col("gp").alias("proj_gp"),
-        F.col("mins").alias("proj_mins"),
+        F.col("mins").alias("proj_mins"), *season_columns,
     )
     return pairs.withColumn("proj_fantasy_pts", weighted_score(BASKETBALL_SCORE_TERMS))
 
@@ -229,6 +231,19 @@ def basketball_valuations_by_date(spark: SparkSession, tables_dir: str) -> DataF
     return build_valuations_by_date(players, build_benchmarks(players), history_rows(players))
 
 
+def season_form_gap(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Projected fantasy score less the season's score so far: positive for players expected to improve."""
+    fp = _pages(spark, tables_dir)
+    rows = feeds.family_rows(fp, {name: FAMILIES[name] for name in ("overall", "season")},
+                             run_date=resolve_as_of(fp, as_of))
+    stats = ingest.season_stats(rows["season"]).withColumns({
+        "games": F.col("g"), "season_fantasy_pts": F.round(weighted_score(SEASON_SCORE_TERMS), 6)})
+    pairs = scored_players(ingest.basketball_projections(rows["overall"]), stats,
+                           ["stat_player", "games", "season_fantasy_pts"])
+    return pairs.select("player", "team", "stat_player", "games", "proj_fantasy_pts", "season_fantasy_pts",
+                        F.round(F.col("proj_fantasy_pts") - F.col("season_fantasy_pts"), 6).alias("gap"))
+
+
 def dense_rank_global(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """All players of a date ranked by fantasy score (one window over distinct scores)."""
     fp = _pages(spark, tables_dir)

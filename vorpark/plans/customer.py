@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vorpark.functions.scoring import value_over
 from vorpark.operators import ranking
-from vorpark.session import read_table
+from vorpark.session import materialize, read_table
 
 SEGMENT_PLACE = 11
 FLEX_PLACE = 51
@@ -30,6 +30,7 @@ def value_over_replacement(customers: DataFrame) -> DataFrame:
     seg_places = ranking.distinct_places(pooled, ["pool"], "c_acctbal", max_place=FLEX_PLACE)
     wanted = F.when(F.col("pool") == FLEX_POOL, F.lit(FLEX_PLACE)).otherwise(F.lit(SEGMENT_PLACE))
     levels = seg_places.where(F.col("place") == wanted).select("pool", F.col("c_acctbal").alias("bench"))
+    levels = materialize(levels)  # a row for each segment: its known size decides how it is joined
     # The flex bar is one value: a scalar subquery, evaluated once, instead of a
     # join. Without a 51st flex balance there is no flex bar and no valuations.
     flex_bar = levels.where(F.col("pool") == FLEX_POOL).select("bench").scalar()

@@ -7,7 +7,8 @@ up-to-date and whole-season results share one plan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from vorpark.functions.numbers import parse_trimmed_number
 from vorpark.functions.scoring import value_over
 from vorpark.operators import history as hist_ops
 from vorpark.operators import ranking, valuation
+from vorpark.plans import ingest
 from vorpark.session import materialize, read_table, resolve_as_of
 from vorpark.sources import feeds
 
@@ -251,6 +253,79 @@ def dense_rank_partitioned(spark: SparkSession, tables_dir: str, as_of=None) ->
                       F.col("ppr_rank").cast("int"), F.col("half_ppr_rank").cast("int"))
 
 
+def pool_values(players: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """``run_date, pool, scoring, player_id, player_name, value`` over each pool's benchmark; no nulls.
+
+    A player with several rows keeps the highest value, and the smallest name.
+    """
+    pooled = ranking.explode_pools(players, pool_flags(), pool_col="pool")
+    bars = F.broadcast(benchmarks.withColumnRenamed("pos", "pool"))  # at most a row for each pool and date
+    scorings = F.array(*[
+        F.struct(F.lit(m).alias("scoring"), value_over(c, f"{m}_benchmark_ros").alias("value")) for m, c in METRICS.items()])
+    values = pooled.join(bars, ["run_date", "pool"]).select(
+        "run_date", "pool", "player_id", "player_name", F.inline(scorings))
+    return values.where("value is not null").groupBy("run_date", "pool", "scoring", "player_id").agg(
+        F.min("player_name").alias("player_name"), F.max("value").alias("value"))
+
+
+def valuation_movers(spark: SparkSession, tables_dir: str, as_of=None, since=None) -> DataFrame:
+    """How far each player's value over replacement moved between two run dates, ranked per pool."""
+    rf = _feed(spark, tables_dir)
+    to = resolve_as_of(rf, as_of)
+    earlier = rf.where(F.col("run_date") < F.lit(to))
+    start = resolve_as_of(earlier, since)
+    players = materialize(players_from_feed(rf.where(F.col("run_date").isin(start, to))))
+    values = materialize(pool_values(players, build_benchmarks(players)))
+    values = ranking.dense_rank_rows(values, ["run_date", "pool", "scoring"], "value")
+    key = ["pool", "scoring", "player_id"]
+    after = values.where(F.col("run_date") == F.lit(to)).select(
+        *key, "player_name", F.col("value").alias("to_value"), F.col("rank").alias("to_rank"))
+    before = values.where(F.col("run_date") == F.lit(start)).select(
+        *key, F.col("value").alias("from_value"), F.col("rank").alias("from_rank"))
+    moved = after.join(before, key).withColumn("change", F.round(F.col("to_value") - F.col("from_value"), 6))
+    moved = materialize(moved.withColumn("_size", F.abs("change")))
+    ranked = ranking.dense_rank_rows(moved, ["pool", "scoring"], "_size", rank_col="move_rank")
+    return ranked.select(*key, "player_name", "from_value", "to_value", "change",
+                         *[F.col(c).cast("int") for c in ("from_rank", "to_rank", "move_rank")])
+
+
+# Points per unit of each stat in a standard league; other stats don't count.
+LEAGUE_SCORING = {
+    "passing_yds": 0.04, "passing_tds": 4, "passing_ints": -2, "rushing_yds": 0.1, "rushing_tds": 6,
+    "receiving_rec": 1, "receiving_yds": 0.1, "receiving_tds": 6, "misc_fl": -2,
+}
+
+
+def value_stat_lines(lines: DataFrame, scoring: Mapping[str, float]) -> DataFrame:
+    """Football stat lines of one run date valued under a league's own points per unit.
+
+    Each line is compared with the PPR places of its position and of FLEX; a pool with fewer
+    different points gives null.
+    """
+    terms = [F.coalesce(F.col(stat), F.lit(0.0)) * F.lit(float(weight)) for stat, weight in scoring.items()]
+    lines = materialize(lines.select(
+        F.upper("endpoint").alias("pos"), "page_no", "row_idx", "player_name", "player_team_id",
+        F.round(sum(terms, F.lit(0.0)), 4).alias("points")))
+    pooled = ranking.explode_pools(lines, pool_flags(), pool_col="pool")
+    levels = ranking.replacement_levels(pooled, [], "pool", "points", PPR_PLACES).collect()  # one for each pool
+    bars = {r["pool"]: r["benchmark"] for r in levels}
+
+    def bar(pool):
+        return F.lit(bars.get(pool)).cast("double")
+
+    own = reduce(lambda found, p: found.when(F.col("pos") == p, bar(p)), POSITIONS, F.when(F.lit(False), bar(None)))
+    return lines.select("*", value_over("points", own).alias("value_over_pos"),
+                        value_over("points", bar(FLEX_POOL)).alias("value_over_flex"))
+
+
+def league_scoring_valuations(spark: SparkSession, tables_dir: str, as_of=None,
+                              scoring: Mapping[str, float] = LEAGUE_SCORING) -> DataFrame:
+    """Players valued from the scraped stat lines, for leagues that score by rules of their own."""
+    pages = feeds.page_filter(read_table(spark, tables_dir, "feed_pages"), FOOTBALL_POSITIONS)
+    pages = feeds.page_filter(pages, run_date=resolve_as_of(read_table(spark, tables_dir, "feed_pages"), as_of))
+    return value_stat_lines(ingest.football_stat_lines(feeds.current_page_rows(pages)), scoring)
+
+
 SWEEP_PLACES = 60
 
 
