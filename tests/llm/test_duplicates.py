@@ -97,3 +97,17 @@ def test_no_rows_and_null_ids(spark):
     assert {(r.doc_id, r.keep_id, r.kept) for r in exact_dedup.exact_duplicates(odd).collect()} == {
         (None, 3, False), (3, 3, True)
     }
+
+
+def test_repeated_rows_stay_as_many(spark):
+    text = "one two three four five six seven"
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text), (3, None), (3, None)], "doc_id long, text string")
+    got = sorted(tuple(r) for r in near_dedup.near_duplicates(rows).collect())
+    assert got == [(1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (3, 0, 3, True), (3, 0, 3, True)]
+
+
+def test_texts_that_are_not_wanted_stay_behind(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "cast(id as string) as text")
+    wanted = docs.where("doc_id % 100 = 0").selectExpr("doc_id as id")
+    passed = {r.doc_id: r.text for r in near_dedup._texts_of(docs, wanted).collect()}
+    assert all(passed[i] == str(i) for i in range(0, 20_000, 100)) and len(passed) < 2000

@@ -27,6 +27,8 @@ COORDINATES = 64
 MATCHES = 30
 LIST_ROWS = 4000
 SET_ROWS = 1000
+FILTER_BITS = 1 << 29
+CHUNK_BITS = 1 << 20
 
 _MULTIPLIERS = (mix(np.arange(COORDINATES, dtype=np.uint64), 11) | np.uint64(1)).astype(np.uint32)[:, None]
 
@@ -143,6 +145,37 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield forest.links(ids)
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most texts that aren't wanted, so that a join with ``ids`` doesn't shuffle them.
+
+    A table has a bit for the hash of every wanted id, some sixteen bits for each, but never more
+    than ``FILTER_BITS``: with more ids than that has room for, more texts pass by chance.
+    """
+    bits = min(FILTER_BITS, max(CHUNK_BITS, 1 << (16 * ids.count()).bit_length()))
+
+    def place(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(bits))
+
+    def set_bits(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        chunk = np.zeros(CHUNK_BITS, bool)
+        chunk[table["place"].to_numpy() % CHUNK_BITS] = True
+        return pa.table({"chunk": pa.array([key[0].as_py()]), "packed": pa.array([np.packbits(chunk).tobytes()])})
+
+    places = ids.select(place("id").alias("place")).distinct().withColumn("chunk", F.expr(f"place div {CHUNK_BITS}"))
+    wanted = np.zeros((bits // CHUNK_BITS, CHUNK_BITS // 8), np.uint8)
+    for chunk, packed in places.groupBy("chunk").applyInArrow(set_bits, "chunk long, packed binary").collect():
+        wanted[chunk] = np.frombuffer(packed, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(wanted.ravel())
+
+    def passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["place"].to_numpy()
+            there = (shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(there.astype(bool)))
+
+    return docs.select("doc_id", "text", place("doc_id").alias("place")).mapInArrow(passing, "doc_id long, text string")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -150,7 +183,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     a Jaccard similarity of at least 0.75; ``component_id`` is the smallest doc_id reachable
     over links. Documents with the same set are one node. A text without words (null,
     empty, only white space) has ``n_shingles`` 0 and is linked with nothing. A row whose
-    doc_id is null is kept and unlinked. An empty table gives an empty result.
+    doc_id is null is kept and unlinked. Rows that repeat a doc_id each get a row of their
+    own, and share its fate. An empty table gives an empty result.
     """
     docs = id_and_text(docs)
     base = store(
@@ -173,16 +207,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
     members = candidates.join(sizes, "component")
-    texts = docs.join(members, docs.doc_id == members.id).select("id", "component", "size", "text")
+    texts = _texts_of(docs, candidates)
+    texts = texts.join(members, texts.doc_id == members.id).select("id", "component", "size", "text")
     sets = texts.mapInArrow(_sets, "id long, component long, size long, shingles binary")
     cells = sets.select("id", "shingles", in_cells(["component"], "size", SET_ROWS))
     linked = connected_components(by_cell(cells).mapInArrow(_confirmed, "a long, b long"))
 
     nodes = nodes.drop("signature").join(linked, "id", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "id"))
-    found = full.select("doc_id", "set_a", "set_b").join(nodes, ["set_a", "set_b"]).select("doc_id", "component")
+    nodes = nodes.select(F.col("set_a").alias("_a"), F.col("set_b").alias("_b"), "component")
+    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     return (
-        base.select("doc_id", "n_shingles").join(found, "doc_id", "left")
+        base.join(nodes, linkable & (F.col("set_a") == F.col("_a")) & (F.col("set_b") == F.col("_b")), "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
         .select("doc_id", "n_shingles", "component_id", "kept")
