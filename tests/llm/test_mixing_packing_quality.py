@@ -150,3 +150,11 @@ def test_empty_table(spark, job):
         "packing": lambda: packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
     }[job]
     assert run().count() == 0
+
+
+def test_a_source_of_weight_0_gives_nothing(spark):
+    docs = spark.createDataFrame([(i, "a b c", "en", f"s{i % 3}") for i in range(30)], "doc_id long, text string, lang string, source string")
+    weights = {("x", "en", "s1"): 0, ("x", "en", "s2"): 3.0}
+    taken = mixing.mix_sources(docs, F.lit("x"), weights, share=0.5).groupBy("source").count().collect()
+    assert {r["source"] for r in taken} == {"s0", "s2"}
+    assert mixing.mix_sources(docs, F.lit("x"), {("x",): 0}).count() == 0

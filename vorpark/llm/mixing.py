@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,10 +44,13 @@ def leaf_budgets(leaves: DataFrame, weights: dict[tuple[str, ...], float], total
     """Token budget of each leaf from ``domain, lang, source, tokens``.
 
     ``weights`` has relative weights by path, such as ``("web",)`` or ``("web", "en")``; a
-    node without one weighs 1 among its siblings. A leaf can give its tokens ``epochs``
-    times, so the result adds up to ``total`` or to all there is.
+    node without one weighs 1 among its siblings, and one of weight 0 is left out with all below
+    it. A leaf can give its tokens ``epochs`` times, so the result adds up to ``total`` or to
+    all there is.
     """
     spark = leaves.sparkSession
+    for path in (path for path, weight in weights.items() if weight == 0):
+        leaves = leaves.where(~reduce(and_, [F.col(c) == value for c, value in zip(LEVELS, path, strict=False)]))
     budgets = None
     for depth in range(1, len(LEVELS) + 1):
         path, parent = list(LEVELS[:depth]), list(LEVELS[: depth - 1])
