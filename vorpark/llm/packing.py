@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,9 @@ from vorpark.llm.frames import id_and_text, store
 
 LENGTH = 2048
 GROUP_PIECES = 50_000
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 600_000
+CHARS_AT_ONCE = 1 << 19
+ENCODED_AT_ONCE = 4096
 GIVERS = 16
 EXCHANGES = 2000
 
@@ -38,20 +41,45 @@ class TextIds:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.encoder.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def __call__(self, text: str) -> bytes:
-        if self.divided.search(text):
-            return self.encode([text])[0]
-        first, *parts = text.split(" ")
-        new = [x for x in set(parts) if x not in self.known]
-        if new:
-            if len(self.known) > CACHED_PARTS:
-                self.known.clear()
-                new = list(set(parts))
-            self.known.update(zip(new, self.encode([" " + x for x in new]), strict=True))
-        return self.encode([first])[0] + b"".join(map(self.known.__getitem__, parts))
+        """Ids of some texts; the tokenizer's own results take much room, so there are never many."""
+        ids = []
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            found = self.encoder.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
+            ids += [np.array(x.ids, "<u4").tobytes() for x in found]
+        return ids
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; all parts that are new to the tokenizer go to it at once."""
+        whole = [i for i, text in enumerate(texts) if self.divided.search(text)]
+        split = [text.split(" ") for text in texts]
+        for i in whole:
+            split[i] = []
+        new = list({part for own in split for part in own[1:]} - self.known.keys())
+        ids_of = dict(zip(new, self.encode([" " + part for part in new]), strict=True))
+        if len(self.known) < CACHED_PARTS:  # common parts are met early
+            self.known |= ids_of
+        known = self.known.get
+        first = self.encode([own[0] if own else text for text, own in zip(texts, split, strict=True)])
+        return [ids + b"".join([known(part) or ids_of[part] for part in own[1:]]) for ids, own in zip(first, split, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def text_ids(path: str) -> TextIds:
+    """The encoder of this worker process: later tasks find the words that earlier ones met."""
+    return TextIds(path)
+
+
+def _some_at_once(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Runs of texts of about ``CHARS_AT_ONCE`` characters, so that their parts stay few."""
+    own, size = [], 0
+    for text in texts:
+        own.append(text)
+        size += len(text)
+        if size >= CHARS_AT_ONCE:
+            yield own
+            own, size = [], 0
+    if own:
+        yield own
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = 0) -> DataFrame:
@@ -62,11 +90,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = TextIds(tokenizer)
+        ids_of = text_ids(tokenizer)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = ids_of(text.as_py() or "") + end
+            texts = (text.as_py() or "" for text in batch.column("text"))
+            found = (ids for some in _some_at_once(texts) for ids in ids_of(some))
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), found, strict=True):
+                ids += end
                 n, start = len(ids) // 4, 0
                 stop = (n - 1) % length + 1
                 for piece in range(-(-n // length)):
