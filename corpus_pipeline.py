@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vorpark.llm import exact_dedup, mixing, near_dedup, packing, quality, queries
-from vorpark.llm.frames import store
-from vorpark.session import read_table
+from vorpark.session import Versions, read_table
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ids are chosen, in their own columns."""
-    return docs.join(chosen.select(F.col("doc_id").alias("_chosen")), F.col("doc_id") == F.col("_chosen")).drop("_chosen")
+    """The documents whose ids are chosen; rows that share an id, or have none, share its fate."""
+    chosen = chosen.select(F.col("doc_id").alias("_chosen"))
+    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of ``sf_dir``, each written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over the ``documents`` of ``sf_dir``, each written as Parquet and read again.
+
+    What a stage kept is removed once the next one is written.
+    """
+    docs, versions = read_table(spark, sf_dir, "documents"), Versions()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = versions.store(stage(spark, docs, sf_dir))
     return docs
