@@ -106,8 +106,8 @@ def test_repeated_rows_stay_as_many(spark):
     assert got == [(1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (3, 0, 3, True), (3, 0, 3, True)]
 
 
-def test_texts_that_are_not_wanted_stay_behind(spark):
+def test_sets_that_are_not_wanted_stay_behind(spark):
     docs = spark.range(20_000).selectExpr("id as doc_id", "cast(id as string) as text")
     wanted = docs.where("doc_id % 100 = 0").selectExpr("doc_id as id")
-    passed = {r.doc_id: r.text for r in near_dedup._texts_of(docs, wanted).collect()}
-    assert all(passed[i] == str(i) for i in range(0, 20_000, 100)) and len(passed) < 2000
+    passed = {r.id: len(r.shingles) for r in near_dedup._sets_of(docs, wanted).collect()}
+    assert all(passed[i] == 8 for i in range(0, 20_000, 100)) and len(passed) < 2000

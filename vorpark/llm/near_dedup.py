@@ -117,14 +117,6 @@ def _matching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield forest.links(ids)
 
 
-def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks(batch.column("text")):
-            sets = [own.tobytes() for own in shingle_sets(block)]
-            rest = [batch.column(c).slice(block.first, block.n) for c in ("id", "component", "size")]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(sets, pa.binary())], ["id", "component", "size", "shingles"])
-
-
 def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link documents of a cell whose whole sets reach the similarity; skip those linked already."""
     for table in whole_cells(batches):
@@ -145,11 +137,11 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield forest.links(ids)
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without most texts that aren't wanted, so that a join with ``ids`` doesn't shuffle them.
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, shingles`` of the wanted ``ids`` and few others, so that a join with them shuffles no texts.
 
     A table has a bit for the hash of every wanted id, some sixteen bits for each, but never more
-    than ``FILTER_BITS``: with more ids than that has room for, more texts pass by chance.
+    than ``FILTER_BITS``: with more ids than that has room for, more others pass by chance.
     """
     bits = min(FILTER_BITS, max(CHUNK_BITS, 1 << (16 * ids.count()).bit_length()))
 
@@ -171,9 +163,12 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
         for batch in batches:
             at = batch["place"].to_numpy()
             there = (shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
-            yield batch.select(["doc_id", "text"]).filter(pa.array(there.astype(bool)))
+            batch = batch.filter(pa.array(there.astype(bool)))
+            for block in blocks(batch["text"]):
+                sets = pa.array([own.tobytes() for own in shingle_sets(block)], pa.binary())
+                yield pa.record_batch({"id": batch["doc_id"].slice(block.first, block.n), "shingles": sets})
 
-    return docs.select("doc_id", "text", place("doc_id").alias("place")).mapInArrow(passing, "doc_id long, text string")
+    return docs.select("doc_id", "text", place("doc_id").alias("place")).mapInArrow(passing, "id long, shingles binary")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -207,9 +202,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
     members = candidates.join(sizes, "component")
-    texts = _texts_of(docs, candidates)
-    texts = texts.join(members, texts.doc_id == members.id).select("id", "component", "size", "text")
-    sets = texts.mapInArrow(_sets, "id long, component long, size long, shingles binary")
+    sets = _sets_of(docs, candidates).join(members, "id")
     cells = sets.select("id", "shingles", in_cells(["component"], "size", SET_ROWS))
     linked = connected_components(by_cell(cells).mapInArrow(_confirmed, "a long, b long"))
 
