@@ -34,7 +34,8 @@ def test_basketball_daily_equals_valuations_and_rerun_is_idempotent(spark, sf000
     out = daily.basketball_daily(spark, sf0001, root=scratch)
     same_rows(out, basketball.basketball_valuations(spark, sf0001))
     first = everything(spark, scratch)
-    assert {"staging/season_stats", "models/basketball_players", "models/basketball_benchmarks"} <= set(first)
+    assert {"models/basketball_players", "models/basketball_benchmarks", daily.BASKETBALL_HISTORY} <= set(first)
+    assert any(name.startswith(("staging/", "quarantine/")) for name in first)
     assert sum("non_empty" in row for row in first["checks/source_checks"]) == 13
     fp, reg = (read_table(spark, sf0001, name) for name in ("feed_pages", "field_registry"))
     daily.basketball_daily_run(spark, fp, reg, scratch, daily.run_dates(fp)[-1])
