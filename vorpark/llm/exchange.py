@@ -24,11 +24,11 @@ ANSWER = "bucket int, packed binary"
 QUESTION = "part int, bucket int, packed binary"
 
 
-def in_buckets(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``doc_id, text, bucket`` and the number of buckets, a power of two."""
+def in_buckets(docs: DataFrame, finer: int = 0) -> tuple[DataFrame, int]:
+    """``doc_id, text, bucket`` and the number of buckets, a power of two; ``finer`` halves them so often."""
     docs = id_and_text(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = 1 << (size // BUCKET_BYTES).bit_length()
+    n = 1 << (size // BUCKET_BYTES).bit_length() + finer
     return docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int")), n
 
 
