@@ -179,6 +179,15 @@ def test_ranking_stream_matches_history(spark, sf0001, scratch):
     same_rows(ranking_stream.history_up_to(spark, root, d), football.football_history(spark, sf0001))
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    for name in ("ranking_feed", "feed_pages"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    same_rows(ranking_stream.ranking_stream_history(spark, scratch, root=f"{scratch}/rankings"),
+              football.football_history(spark, sf0001))
+    same_rows(page_stream.page_stream_landing(spark, scratch, root=f"{scratch}/pages"),
+              page_stream.page_stream_landing(spark, sf0001, root=f"{scratch}/of-one-file"))
+
+
 def test_a_later_batch_without_owned_players_empties_its_date(spark, sf0001, scratch):
     rf = read_table(spark, sf0001, "ranking_feed")
     d = daily.run_dates(rf)[0]

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vorpark.session import new_run_dir
+from vorpark.session import new_run_dir, read_table, stream_source
 from vorpark.sources import feeds, lake
 
 STORED = ("page_id long, page_no int, fetched_at timestamp, has_table boolean, header array<array<string>>, "
@@ -84,8 +84,7 @@ LANDED_COLUMNS = ("endpoint", "load_date", "page_no", "row_idx", "columns", "cel
 def page_stream_landing(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the stored pages table through the landing job and read the landing back."""
     root = root or new_run_dir(spark, "stream-pages")
-    source = tables_dir.rstrip("/")
-    table = f"{source}/feed_pages.parquet"
-    query = start(spark, source, spark.read.parquet(table).schema, root, file_glob="feed_pages.parquet")
+    schema = read_table(spark, tables_dir, "feed_pages").schema
+    query = start(spark, schema=schema, root=root, **stream_source(spark, tables_dir, "feed_pages"))
     query.awaitTermination()
     return landed(spark, root).select(*LANDED_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vorpark.functions.keys import FOOTBALL_POSITIONS
 from vorpark.plans import football as fb
 from vorpark.plans.daily import FOOTBALL_HISTORY
-from vorpark.session import new_run_dir, resolve_as_of
+from vorpark.session import new_run_dir, read_table, resolve_as_of, stream_source
 from vorpark.sources.tables import Tables
 
 
@@ -61,11 +61,9 @@ def history_up_to(spark: SparkSession, root: str, as_of) -> DataFrame:
 def ranking_stream_history(spark: SparkSession, tables_dir: str, as_of=None,
                            root: str | None = None) -> DataFrame:
     """Stream the rankings feed table into the history and read it back up to ``as_of``."""
-    source = tables_dir.rstrip("/")
-    table = f"{source}/ranking_feed.parquet"
-    feed = spark.read.parquet(table)
+    feed = read_table(spark, tables_dir, "ranking_feed")
     d = resolve_as_of(feed, as_of)
     root = root or new_run_dir(spark, "stream-rankings")
-    query = start(spark, source, feed.schema, root, file_glob="ranking_feed.parquet")
+    query = start(spark, schema=feed.schema, root=root, **stream_source(spark, tables_dir, "ranking_feed"))
     query.awaitTermination()
     return history_up_to(spark, root, d)
