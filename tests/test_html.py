@@ -186,3 +186,17 @@ def test_wide_colspan_fills_all_its_places():
     page = "<table><thead><tr><th colspan=1500>A</th></tr></thead><tbody><tr><td>1</td></tr></tbody></table>"
     header, rows = parse_first_table(page)
     assert header == [["A"]] * 1500 and rows == [["1"] + [None] * 1499]
+
+
+def test_few_pages_are_held_parsed_at_a_time(spark, monkeypatch):
+    ids = [*range(99), None]
+    pages = [f"<table><tr><td>{i}</td></tr></table>" if i else i and "" for i in ids]
+    df = spark.createDataFrame(list(zip(ids, pages, strict=True)), "page_id long, html string")
+    found = sorted(feeds.parse_pages(df).collect(), key=lambda r: (r.page_id is None, r.page_id))
+    assert [r.rows for r in found] == [[[str(i)]] if i else None for i in ids]
+    assert [r.has_table for r in found] == [bool(i) for i in ids]
+
+    monkeypatch.setattr(type(df), "mapInPandas", lambda self, parse, schema: parse)
+    parts = list(feeds.parse_pages(df)([df.toPandas()]))
+    assert sum(map(len, parts)) == len(ids)
+    assert max(map(len, parts)) <= 16
