@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import SCHEMA, some_documents, words_of
@@ -110,3 +111,19 @@ def test_merged_transforms_are_in_suffix_order():
     found = [(whole[s], interval[i]) for i, s in enumerate(suffixes.tolist()) if s in whole]
     assert found == sorted(found) and len(found) == len(whole)
     assert len(set(found)) == len(set(whole.values())) == len({i for _, i in found})
+
+
+@pytest.mark.parametrize("depth", [1, 13, 100])
+def test_merges_deepen_by_several_symbols_a_pass(monkeypatch, depth):
+    rng = random.Random(depth)
+    shared = bytes(rng.randrange(1, 256) for _ in range(150))
+    shards = [[shared[i : i + 120] + bytes(rng.choices(range(1, 256), k=i)) for i in range(k, 30, 3)] for k in range(3)]
+    transforms = [bwt.transform(own) for own in shards]
+    sorts, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *args, **kinds: sorts.append(1) or argsort(*args, **kinds))
+    suffixes, interval = bwt.merge(transforms, depth)
+    assert len(sorts) <= depth / 2 + 3
+    rotations = [t[i:] + b"\0" + t[:i] for own in shards for t in own for i in range(len(t) + 1)]
+    found = [rotations[i][:depth] for i in suffixes.tolist()]
+    assert found == sorted(found)
+    assert [a == b for a, b in zip(found, found[1:])] == (interval[1:] == interval[:-1]).tolist()
