@@ -75,6 +75,24 @@ def test_pieces_round_trip(spark):
     assert len(sequences) <= -(-sum(r.length for r in got) // 2048) + 1
 
 
+def test_new_words_are_encoded_together():
+    ids_of = packing.TextIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder, given = ids_of.encoder, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **kinds):
+            given.extend(texts)
+            return encoder.encode_batch_fast(texts, **kinds)
+
+    ids_of.encoder = Counted()
+    texts = [" ".join(f"w{i * k}x" for i in range(300)) for k in range(1, 6)]
+    texts += ["it's 'll a\nb \tc d\n e\u00a0 f \u2003g \x1ch", "x<|endoftext|>y <|endoftext|> z", "", " ", " a", "a ", "\u0120 \u0120b"]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in ids_of(texts)]
+        assert found == [encoder.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(given) < 100
+
+
 @pytest.mark.parametrize(
     "sizes, bins",
     [
