@@ -72,6 +72,29 @@ def test_weights_follow_the_predictor_that_is_right_in_a_text():
     assert scores[0] < scores[40] < scores[999] < math.log10(0.5)
 
 
+def test_answers_are_mixed_by_their_logits():
+    guesses, sets, weights = np.array([[0.9, 0.8]]), np.zeros(1, np.int64), np.array([[1.0, 0.5]])
+    score = lm_score.mixed_scores(guesses, sets, weights, np.array([0]), np.array([1]))[0]
+    # odds of 9 and 4 to the weights' powers
+    assert math.isclose(10**score, 18 / 19, rel_tol=1e-5)
+
+
+def test_probabilities_of_the_words_after_a_word_add_up_to_one():
+    rng = np.random.default_rng(2)
+    counts, pairs = rng.integers(1, 90, 50).astype(float), rng.integers(0, 4, 50).astype(float)
+    halves = lm_score.Halves(counts, int(counts.sum()))
+    before, word = np.full(50, 7), np.arange(50)
+    guesses, _, _ = lm_score.Followers(halves, before, word, pairs, np.full(50, pairs.sum() + 20)).guesses(word)
+    first = np.cumsum(halves.depth) - halves.depth
+    odds = (guesses / (1 - guesses)) ** [0.7, 0.4]
+    mixed = odds.prod(axis=1) / (1 + odds.prod(axis=1))
+    total = np.multiply.reduceat(mixed, first).sum()
+    # what is missing is left for words that these texts don't have
+    assert 0.95 < total < 1
+    # the predictors alone give what they counted
+    assert np.allclose(np.multiply.reduceat(guesses[:, 1], first), counts / (counts.sum() + 1), rtol=1e-4)
+
+
 def test_scores_of_no_texts_and_of_a_very_long_one(spark):
     schema = "doc_id long, text string, bucket string, part int, counts int"
     assert lm_score.score_texts(spark.createDataFrame([], schema)).count() == 0
