@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import SCHEMA, fold, some_documents, words_of
@@ -95,6 +96,43 @@ def test_probabilities_of_the_words_after_a_word_add_up_to_one():
     assert np.allclose(np.multiply.reduceat(guesses[:, 1], first), counts / (counts.sum() + 1), rtol=1e-4)
 
 
+def test_followers_are_counted_in_every_node_on_the_way_to_a_word():
+    rng = np.random.default_rng(3)
+    counts = rng.integers(1, 60, 80)
+    halves = lm_score.Halves(counts.astype(float), int(counts.sum()) + 9)
+    pairs = np.unique(rng.integers(0, 12 * 80, 400))
+    before, word = pairs // 80, pairs % 80
+    often, of_before = rng.integers(1, 7, len(pairs)).astype(float), np.full(len(pairs), 300.0)
+    guesses, _, _ = lm_score.Followers(halves, before, word, often, of_before).guesses(np.arange(len(pairs)))
+    at = 0
+    for first, second in zip(before, word, strict=True):
+        own = before == first
+        others = (300 - often[own].sum() + 1) / halves.total
+        low = [*halves.first[halves.start[second] :][: halves.depth[second]], second]
+        size = [*halves.words[halves.start[second] :][: halves.depth[second]], counts[second]]
+        upto = np.append(0, np.cumsum(halves.counts))
+        high = [np.searchsorted(upto, upto[a] + n) for a, n in zip(low, size, strict=True)]
+        seen = [often[own & (word >= a) & (word < b)].sum() + others * n for a, b, n in zip(low, high, size, strict=True)]
+        assert np.allclose(guesses[at : at + len(low) - 1, 0], np.divide(seen[1:], seen[:-1]), rtol=1e-4)
+        at += len(low) - 1
+    assert at == len(guesses)
+
+
+def test_spelling_is_learned_from_each_known_word_once():
+    # two buckets of texts made up for the test; the last text is held out
+    texts = [["One two  two", "THREE one"], ["two\tfour é", None, "new one"]]
+    rows = []
+    for bucket, own in enumerate(texts):
+        held_out = [text == "new one" for text in own]
+        asked = lm_score.Tokens(pa.table({"text": pa.array(own, pa.string()), "held_out": held_out}), 1)
+        every = slice(0, len(asked.keys))
+        rows.append((0, bucket, lm_score._planes(asked.keys), lm_score._planes(asked.counts), asked.known_in(every)))
+    table = pa.table(dict(zip(("part", "bucket", "keys", "counts", "words"), map(list, zip(*rows, strict=True)), strict=True)))
+    lists = [x for x in lm_score._corpus_counts(table)["words"].to_pylist() if x is not None]
+    assert len(lists) == 1
+    assert sorted(zlib.decompress(lists[0]).decode().split()) == ["four", "one", "three", "two", "é"]
+
+
 def test_scores_of_no_texts_and_of_a_very_long_one(spark):
     schema = "doc_id long, text string, bucket string, part int, counts int"
     assert lm_score.score_texts(spark.createDataFrame([], schema)).count() == 0
